@@ -1,0 +1,58 @@
+"""Fixed-domain counts: one conditional count per category in one aggregate.
+
+``groupBy(category).count()`` would omit categories that never occur and a
+pivot would give NULL for them; one ``count_if`` per category always yields
+every category with 0 when it is empty, and the counts combine map-side.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortstats.functions.bands import GRADE_BANDS, GRADE_TOP, band
+
+
+def band_count_columns(col, bands=GRADE_BANDS, top=GRADE_TOP, names: Sequence[str] | None = None):
+    """Aggregate columns counting each band of ``col`` (top band first by default names)."""
+    labels = [b[2] for b in bands] + [top]
+    names = list(names) if names is not None else [f"n_{lbl.lower()}" for lbl in labels]
+    b = band(col, bands, top)
+    return [F.count_if(b == F.lit(lbl)).alias(nm) for lbl, nm in zip(labels, names)]
+
+
+def band_counts(
+    df: DataFrame,
+    col,
+    by: Sequence[str] = ("batch_id",),
+    bands=GRADE_BANDS,
+    top=GRADE_TOP,
+    names: Sequence[str] | None = None,
+) -> DataFrame:
+    """Per group, the number of rows in every band, zeros included; NULL values in no band."""
+    return df.groupBy(*by).agg(*band_count_columns(col, bands, top, names))
+
+
+def code_count_columns(col, codes: Mapping[int, str]):
+    """Aggregate columns counting each declared code; ``codes`` maps code to output name."""
+    c = F.col(col) if isinstance(col, str) else col
+    return [F.count_if(c == F.lit(code)).alias(nm) for code, nm in codes.items()]
+
+
+def code_tally(df: DataFrame, col, codes: Mapping[int, str], by: Sequence[str] = ("batch_id",)) -> DataFrame:
+    """Per group, the count of every declared code, zeros included; other codes uncounted."""
+    return df.groupBy(*by).agg(*code_count_columns(col, codes))
+
+
+def tally_share(tally: DataFrame, of: Mapping[str, str], over: Sequence[str]) -> DataFrame:
+    """Add percentage columns: for each ``name -> count column`` in ``of``, the count
+    divided by the sum of ``over``, then multiplied by 100; NULL when the sum is 0."""
+    total = F.lit(0).cast("long")
+    for c in over:
+        total = total + F.col(c)
+    out = tally
+    for name, c in of.items():
+        out = out.withColumn(name, F.try_divide(F.col(c), total) * F.lit(100))
+    return out
