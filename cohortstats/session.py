@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,17 +12,21 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the cluster's shared folder for checkpoints and job output.
 
     The folder is the one the cluster names in ``spark.checkpoint.dir`` (or
-    the one set with ``SparkContext.setCheckpointDir``).  Jobs never fall back
-    to a machine-local temporary folder, because on a cluster other executors
-    could not see it.
+    the one set with ``SparkContext.setCheckpointDir``).  Only a session with
+    a ``local`` master, where driver and executors share one machine, gets a
+    fresh temporary folder when none is set; on a cluster the setting is
+    required, because other executors could not see a machine-local folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 

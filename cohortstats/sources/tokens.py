@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOKEN_PATTERN = r"[^ \t\n\r\x0B\f]+"
+SPACE_PATTERN = r"[ \t\n\r\x0B\f]+"
 INT_TOKEN = r"^-?[0-9]+$"
 DOUBLE_TOKEN = r"^-?[0-9]+(\.[0-9]+)?$"
 
@@ -64,26 +65,31 @@ def parse_field(token: Column, kind: str) -> Column:
     return parse_int(token) if kind == "int" else parse_double(token)
 
 
-def record_array(toks: Column, fields: Sequence[tuple[str, str]]) -> Column:
-    """Array of record structs ``(record_no, <field>, <field>_raw ...)`` cut from a token array.
+def record_pattern(k: int) -> str:
+    """Regex matching one record: a token and up to ``k - 1`` more, each after white space.
 
-    The last record may be cut short; its missing tokens are NULL.
+    Field i is capture group i + 1; a field the text does not reach is an
+    empty group, so the last record may be cut short and still keeps its place.
     """
-    k = len(fields)
-    n_records = F.ceil(F.size(toks) / F.lit(float(k))).cast("int")
-    ids = F.when(n_records > 0, F.sequence(F.lit(0), n_records - F.lit(1))).otherwise(
-        F.array().cast("array<int>")
-    )
+    inner = ""
+    for _ in range(k - 1):
+        inner = f"(?:{SPACE_PATTERN}({TOKEN_PATTERN}){inner})?"
+    return f"({TOKEN_PATTERN}){inner}"
 
-    def one(r):
-        parts = [(r + F.lit(1)).cast("long").alias("record_no")]
-        for i, (name, kind) in enumerate(fields):
-            raw = F.get(toks, r * F.lit(k) + F.lit(i))
-            parts.append(parse_field(raw, kind).alias(name))
-            parts.append(raw.alias(f"{name}_raw"))
-        return F.struct(*parts)
 
-    return F.transform(ids, one)
+def record_array(text: Column, fields: Sequence[tuple[str, str]]) -> Column:
+    """Array of record structs ``(<field>_raw ...)`` cut from a text, in text order.
+
+    Each field's tokens come from one left-to-right regex scan of the text, so
+    cutting a text costs time linear in its length; the per-field arrays are
+    aligned by record and zipped.  A missing field is NULL.
+    """
+    pattern = F.lit(record_pattern(len(fields)))
+    arrays = []
+    for i, (name, _) in enumerate(fields):
+        raw = F.regexp_extract_all(text, pattern, i + 1)
+        arrays.append(F.transform(raw, lambda t: F.when(t != F.lit(""), t)).alias(f"{name}_raw"))
+    return F.arrays_zip(*arrays)
 
 
 def token_records(
@@ -99,12 +105,13 @@ def token_records(
     place.  With ``keep_raw`` each field's raw token is kept as ``<field>_raw``.
     Texts of only white space give no rows.
     """
-    recs = df.select(*by, F.explode(record_array(tokens(text), fields)).alias("_r"))
-    cols = [F.col("_r.record_no").alias("record_no")]
-    for name, _ in fields:
-        cols.append(F.col(f"_r.{name}").alias(name))
+    recs = df.select(*by, F.posexplode(record_array(F.col(text), fields)).alias("_pos", "_r"))
+    cols = [(F.col("_pos") + F.lit(1)).cast("long").alias("record_no")]
+    for name, kind in fields:
+        raw = F.col(f"_r.{name}_raw")
+        cols.append(parse_field(raw, kind).alias(name))
         if keep_raw:
-            cols.append(F.col(f"_r.{name}_raw").alias(f"{name}_raw"))
+            cols.append(raw.alias(f"{name}_raw"))
     return recs.select(*by, *cols)
 
 
