@@ -36,27 +36,62 @@ def series_text(first: Column, last: Column, step: int, sep: str) -> Column:
     return F.coalesce(F.when(nonempty, F.array_join(seq, sep)), F.lit(""))
 
 
+def series_of(bounds: DataFrame) -> DataFrame:
+    """For every bound n, the rows k = 1 .. n."""
+    return series_expand(bounds, F.lit(SEQUENCE_FIRST), F.col("n")).select("id", "n", "k")
+
+
+def countdown_of(bounds: DataFrame) -> DataFrame:
+    """For every bound n, the rows k = n down to 1 with their place in the countdown."""
+    out = series_expand(bounds, F.col("n"), F.lit(COUNTDOWN_LAST), step=-1)
+    return out.select("id", "n", "k", (F.col("n").cast("long") - F.col("k") + F.lit(1)).alias("pos"))
+
+
+def ascending_of(bounds: DataFrame) -> DataFrame:
+    """For every bound n, the rows k = 15 .. n."""
+    return series_expand(bounds, F.lit(SQUARES_FIRST), F.col("n")).select("id", "n", "k")
+
+
+def squares_rows(bounds: DataFrame) -> DataFrame:
+    """For every bound n, each k = 15 .. n with its square and the sentence stating it."""
+    rows = ascending_of(bounds).withColumn("square", square("k"))
+    sentence = F.concat(
+        F.lit(SQUARE_SENTENCE[0]), F.col("k").cast("string"), F.lit(SQUARE_SENTENCE[1]), F.col("square").cast("string")
+    )
+    return rows.select("id", "n", "k", "square", sentence.alias("sentence"))
+
+
+def countdown_lines(bounds: DataFrame) -> DataFrame:
+    """For every bound n, the line ``n, n-1, ..., 1``; empty for n below 1."""
+    return bounds.select("id", "n", series_text(F.col("n"), F.lit(COUNTDOWN_LAST), -1, ", ").alias("line"))
+
+
+def sequence_lines(bounds: DataFrame) -> DataFrame:
+    """For every bound n, the line ``Sequência: 1 2 ... n``; only the prefix for n below 1."""
+    text = series_text(F.lit(SEQUENCE_FIRST), F.col("n"), 1, " ")
+    return bounds.select("id", "n", F.concat(F.lit(SEQUENCE_PREFIX), text).alias("line"))
+
+
+# ---------------------------------------------------------------- jobs
+
+
 def _bounds(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "bounds")
 
 
 def series_rows(spark: SparkSession, root: str) -> DataFrame:
     """For every bound n, the rows k = 1 .. n."""
-    b = _bounds(spark, root)
-    return series_expand(b, F.lit(SEQUENCE_FIRST), F.col("n")).select("id", "n", "k")
+    return series_of(_bounds(spark, root))
 
 
 def countdown_rows(spark: SparkSession, root: str) -> DataFrame:
     """For every bound n, the rows k = n down to 1 with their place in the countdown."""
-    b = _bounds(spark, root)
-    out = series_expand(b, F.col("n"), F.lit(COUNTDOWN_LAST), step=-1)
-    return out.select("id", "n", "k", (F.col("n").cast("long") - F.col("k") + F.lit(1)).alias("pos"))
+    return countdown_of(_bounds(spark, root))
 
 
 def ascending_rows(spark: SparkSession, root: str) -> DataFrame:
     """For every bound n, the rows k = 15 .. n."""
-    b = _bounds(spark, root)
-    return series_expand(b, F.lit(SQUARES_FIRST), F.col("n")).select("id", "n", "k")
+    return ascending_of(_bounds(spark, root))
 
 
 def bound_squares(spark: SparkSession, root: str) -> DataFrame:
@@ -66,21 +101,14 @@ def bound_squares(spark: SparkSession, root: str) -> DataFrame:
 
 def squares_report(spark: SparkSession, root: str) -> DataFrame:
     """For every bound n, each k = 15 .. n with its square and the sentence stating it."""
-    rows = ascending_rows(spark, root).withColumn("square", square("k"))
-    sentence = F.concat(
-        F.lit(SQUARE_SENTENCE[0]), F.col("k").cast("string"), F.lit(SQUARE_SENTENCE[1]), F.col("square").cast("string")
-    )
-    return rows.select("id", "n", "k", "square", sentence.alias("sentence"))
+    return squares_rows(_bounds(spark, root))
 
 
 def countdown_report(spark: SparkSession, root: str) -> DataFrame:
     """For every bound n, the line ``n, n-1, ..., 1``; empty for n below 1."""
-    b = _bounds(spark, root)
-    return b.select("id", "n", series_text(F.col("n"), F.lit(COUNTDOWN_LAST), -1, ", ").alias("line"))
+    return countdown_lines(_bounds(spark, root))
 
 
 def sequence_report(spark: SparkSession, root: str) -> DataFrame:
     """For every bound n, the line ``Sequência: 1 2 ... n``; only the prefix for n below 1."""
-    b = _bounds(spark, root)
-    text = series_text(F.lit(SEQUENCE_FIRST), F.col("n"), 1, " ")
-    return b.select("id", "n", F.concat(F.lit(SEQUENCE_PREFIX), text).alias("line"))
+    return sequence_lines(_bounds(spark, root))
