@@ -51,22 +51,33 @@ def _partial(n: int, by: list[str], order: str):
     return run
 
 
+def _text(v):
+    return None if v is None or v is pd.NA else str(v)
+
+
 def _stateful(n: int, by: list[str], order: str, payload: list[str]):
     columns = [order, *payload]
 
     def run(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        # A key holds at most n rows plus one small chunk, so plain lists beat
+        # pandas here: the function runs once per key of every micro-batch.
+        kept: dict[int, list] = {}
         if state.exists:
-            before = pd.DataFrame(json.loads(state.get[0]), columns=columns)
-        else:
-            before = pd.DataFrame({c: pd.Series(dtype="int64" if c == order else "object") for c in columns})
-        kept = before
+            for row in json.loads(state.get[0]):
+                kept[int(row[0])] = row
+        old = sorted(kept)
         for chunk in chunks:
-            kept = pd.concat([kept, chunk[columns]], ignore_index=True)
-            kept = kept.drop_duplicates(subset=[order]).sort_values(order, kind="stable").head(n)
-        old, new = list(before[order]), list(kept[order])
+            cols = [chunk[order].tolist(), *[chunk[c].tolist() for c in payload]]
+            for row in zip(*cols):
+                o = int(row[0])
+                if o not in kept:
+                    kept[o] = [o, *[_text(v) for v in row[1:]]]
+            if len(kept) > n:
+                kept = {o: kept[o] for o in sorted(kept)[:n]}
+        new = sorted(kept)
         if new == old:
             return
-        rows = [[int(r[0]), *[None if v is None or v is pd.NA else str(v) for v in r[1:]]] for r in kept.itertuples(index=False)]
+        rows = [kept[o] for o in new]
         state.update((json.dumps(rows),))
         if len(new) == n:
             out = pd.DataFrame(rows, columns=columns)
