@@ -80,10 +80,10 @@ def _stateful(n: int, by: list[str], order: str, payload: list[str]):
         rows = [kept[o] for o in new]
         state.update((json.dumps(rows),))
         if len(new) == n:
-            out = pd.DataFrame(rows, columns=columns)
-            for i, name in enumerate(by):
-                out.insert(i, name, key[i])
-            yield out
+            # Column lists build a frame about three times faster than rows.
+            out = {name: [key[i]] * n for i, name in enumerate(by)}
+            out.update(zip(columns, (list(c) for c in zip(*rows))))
+            yield pd.DataFrame(out)
 
     return run
 
