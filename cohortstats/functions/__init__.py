@@ -13,7 +13,7 @@ from cohortstats.functions.aggregates import (
 from cohortstats.functions.arithmetic import row_mean, row_total, square
 from cohortstats.functions.bands import GRADE_BANDS, GRADE_TOP, band
 from cohortstats.functions.codes import BALLOT_LABELS, decode, is_valid_code
-from cohortstats.functions.predicates import above, below, within
+from cohortstats.functions.predicates import above, below, outside, within
 from cohortstats.functions.text import decimal_text, label
 
 __all__ = [
@@ -31,6 +31,7 @@ __all__ = [
     "mean_of_means",
     "mean_where",
     "mean_where_or_zero",
+    "outside",
     "percent_where",
     "row_mean",
     "row_total",

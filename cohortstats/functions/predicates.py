@@ -30,3 +30,9 @@ def within(col, low, high) -> Column:
     """``low <= col <= high``; both ends are in, NULL and NaN never match."""
     c = as_col(col)
     return (c >= F.lit(low)) & (c <= F.lit(high))
+
+
+def outside(col, low, high) -> Column:
+    """Not ``low <= col <= high``: below, above, or NaN; NULL stays NULL (matches nothing)."""
+    c = as_col(col)
+    return F.isnan(c) | (c < F.lit(low)) | (c > F.lit(high))

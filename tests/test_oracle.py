@@ -6,7 +6,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from cohortstats.plans import ballots, ballots_sql, bounds, bounds_sql, grades, grades_sql
+from cohortstats.plans import audits, audits_sql, ballots, ballots_sql, bounds, bounds_sql, grades, grades_sql
 from cohortstats.plans import people, people_sql, reports, reports_sql, uploads, uploads_sql
 from helpers import norm
 
@@ -73,6 +73,9 @@ CASES = [
     (uploads.text_ballots_intake, uploads_sql.TEXT_BALLOTS_INTAKE_SQL),
     (uploads.text_population_report, uploads_sql.TEXT_POPULATION_REPORT_SQL),
     (uploads.text_election_report, uploads_sql.TEXT_ELECTION_REPORT_SQL),
+    (audits.repeat_deliveries, audits_sql.REPEAT_DELIVERIES_SQL),
+    (audits.batch_sizes, audits_sql.BATCH_SIZES_SQL),
+    (audits.measure_outliers, audits_sql.MEASURE_OUTLIERS_SQL),
 ]
 
 # Spark type names and the DuckDB types that stand for them.
