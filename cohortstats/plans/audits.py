@@ -9,23 +9,29 @@ reports are published:
 * ``batch_sizes`` -- per table, how many batches hold each number of records,
   to size quotas and to spot a busy batch before it skews a job;
 * ``measure_outliers`` -- per people and grades batch and measure, how many
-  values are missing or outside a plausible range.
-
-All three are grouped aggregates that combine map-side: the first grouping is
-on the whole record key (so one huge batch spreads over every task) and the
-per-batch grouping then receives at most one partial row per batch and task.
+  values are missing or outside a plausible range;
+* ``upload_quality`` -- per uploaded text, its layout, how many tokens and
+  records it holds, how many tokens are malformed and whether it ends in the
+  middle of a record.
+
+The record audits are grouped aggregates that combine map-side: the first
+grouping is on the whole record key (so one huge batch spreads over every
+task) and the per-batch grouping then receives at most one partial row per
+batch and task.  The upload audit summarises each text inside its own row, so
+only the small summaries move in the repeat-removal shuffle, never the texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortstats.functions import count_where, outside
 from cohortstats.operators.records import RECORD_KEY
 from cohortstats.sources import read_table
+from cohortstats.sources.tokens import LAYOUTS, normalized_kind, parse_field, tokens
 
 # Intake tables whose records are one (batch_id, seq) each.
 RECORD_TABLES = ("people", "grades", "ballots")
@@ -107,6 +113,56 @@ def measure_problems(raw: DataFrame, ranges: Mapping[str, tuple[float, float]])
     ).where((F.col("n_out_of_range") > 0) | (F.col("n_missing") > 0))
 
 
+def _malformed_count(toks: Column, fields: Sequence[tuple[str, str]]) -> Column:
+    """Number of tokens that do not parse as the field their position gives."""
+    k = len(fields)
+
+    def bad(t: Column, i: Column) -> Column:
+        pos = i % F.lit(k)
+        out = F.lit(False)
+        for j, (_, kind) in enumerate(fields):
+            out = F.when(pos == F.lit(j), parse_field(t, kind).isNull()).otherwise(out)
+        return out
+
+    return F.size(F.filter(toks, bad))
+
+
+def _per_layout(value_of) -> Column:
+    """``value_of(fields)`` of the layout named in ``kind``; NULL for an unknown layout."""
+    out = None
+    for name, fields in LAYOUTS.items():
+        is_kind = F.col("kind") == F.lit(name)
+        out = F.when(is_kind, value_of(fields)) if out is None else out.when(is_kind, value_of(fields))
+    return out
+
+
+def upload_summary(uploads: DataFrame) -> DataFrame:
+    """Per upload: trimmed lower-case layout, whether it is known, tokens,
+    records, malformed tokens and ``trailing_tokens`` (tokens of an unfinished
+    last record, 0 when the text ends on a whole record).
+
+    Counts that depend on the layout are NULL for an unknown one.  Repeated
+    uploads are identical, so their summaries are too and one is kept.
+    """
+    texts = uploads.select("batch_id", normalized_kind("kind").alias("kind"), tokens("text").alias("toks"), "received_at")
+    toks = F.col("toks")
+    n_tokens = F.size(toks)
+    n_fields = _per_layout(lambda fields: F.lit(len(fields)))
+    n_records = _per_layout(lambda fields: F.ceil(n_tokens / F.lit(len(fields))).cast("long"))
+    malformed = _per_layout(lambda fields: _malformed_count(toks, fields))
+    summary = texts.select(
+        "batch_id",
+        "kind",
+        n_fields.isNotNull().alias("known_layout"),
+        n_tokens.alias("n_tokens"),
+        n_records.alias("n_records"),
+        malformed.alias("n_malformed_tokens"),
+        (n_tokens % n_fields).alias("trailing_tokens"),
+        "received_at",
+    )
+    return summary.dropDuplicates(["batch_id"])
+
+
 def _tagged(table: str, df: DataFrame) -> DataFrame:
     return df.select(F.lit(table).alias("table"), *df.columns)
 
@@ -130,3 +186,8 @@ def measure_outliers(spark: SparkSession, root: str) -> DataFrame:
     people = _tagged("people", measure_problems(read_table(spark, root, "people"), PEOPLE_RANGES))
     grades = _tagged("grades", measure_problems(read_table(spark, root, "grades"), GRADE_RANGES))
     return people.unionByName(grades)
+
+
+def upload_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per uploaded text, its layout, tokens, records, malformed tokens and unfinished last record."""
+    return upload_summary(read_table(spark, root, UPLOAD_TABLE))

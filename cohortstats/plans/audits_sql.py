@@ -58,3 +58,24 @@ MEASURE_OUTLIERS_SQL = (
     )
     + ") WHERE n_out_of_range > 0 OR n_missing > 0"
 )
+
+_TOK = r"[^ \t\n\r\x0B\f]+"
+_KIND = "lower(regexp_replace(kind, '^\\s+|\\s+$', '', 'g'))"
+_INT_OK = "(CASE WHEN regexp_full_match({t}, '-?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END) IS NOT NULL"
+_DBL_OK = "(CASE WHEN regexp_full_match({t}, '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST({t} AS DOUBLE) END) IS NOT NULL"
+
+UPLOAD_QUALITY_SQL = (
+    f"WITH u AS (SELECT batch_id, {_KIND} AS kind, text, received_at FROM token_text "
+    "QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY received_at) = 1), "
+    f"t AS (SELECT batch_id, kind, received_at, regexp_extract_all(text, '{_TOK}') AS toks, "
+    "CASE kind WHEN 'people' THEN 3 WHEN 'cohort' THEN 2 WHEN 'grades' THEN 2 WHEN 'ballots' THEN 1 END AS nf FROM u), "
+    "bad AS (SELECT batch_id, count(*) FILTER (WHERE NOT ok) AS n_bad FROM ("
+    "SELECT batch_id, CASE WHEN (kind = 'people' AND (i - 1) % 3 < 2) OR kind IN ('cohort', 'ballots') "
+    f"THEN {_INT_OK.format(t='toks[i]')} ELSE {_DBL_OK.format(t='toks[i]')} END AS ok "
+    "FROM t, range(1, len(toks) + 1) rr(i) WHERE nf IS NOT NULL) GROUP BY batch_id) "
+    "SELECT batch_id, kind, nf IS NOT NULL AS known_layout, CAST(len(toks) AS INTEGER) AS n_tokens, "
+    "CAST(ceil(len(toks) / nf) AS BIGINT) AS n_records, "
+    "CASE WHEN nf IS NOT NULL THEN CAST(coalesce(n_bad, 0) AS INTEGER) END AS n_malformed_tokens, "
+    "CAST(len(toks) % nf AS INTEGER) AS trailing_tokens, received_at "
+    "FROM t LEFT JOIN bad USING (batch_id)"
+)

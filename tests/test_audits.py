@@ -17,9 +17,10 @@ from cohortstats.plans.audits import (
     batch_repeats,
     measure_problems,
     size_distribution,
+    upload_summary,
     with_share,
 )
-from helpers import GRADES, PEOPLE
+from helpers import GRADES, PEOPLE, UPLOADS
 
 T0 = dt.datetime(2026, 3, 2, 8, 0)
 
@@ -104,3 +105,26 @@ def test_outside_keeps_null_unknown(spark):
     df = spark.createDataFrame([(1.0,), (None,), (float("nan"),), (11.0,)], "x double")
     got = [r[0] for r in df.select(outside("x", 0, 10)).collect()]
     assert got == [False, None, True, True]
+
+
+def test_upload_summary_layouts_and_edges(spark):
+    # Made-up uploads: mixed white space, malformed tokens, a cut-off last record,
+    # an empty text, an unknown and a missing layout, and one upload sent twice.
+    rows = [
+        (1, " People\t", "30 170 70.5\r\n12a 150\t40,5  61 180", T0),
+        (2, "grades", "7.5 8 -- 6", T0),
+        (2, "grades", "7.5 8 -- 6", T0),
+        (3, "ballots", "1 2 x7 99 \uff13", T0),
+        (4, "cohort", "   \n\t ", T0),
+        (5, "notes", "anything at all", T0),
+        (6, None, "1 2 3", T0),
+    ]
+    got = {r.batch_id: tuple(r)[1:7] for r in upload_summary(spark.createDataFrame(rows, UPLOADS)).collect()}
+    assert got == {
+        1: ("people", True, 8, 3, 2, 2),
+        2: ("grades", True, 4, 2, 1, 0),
+        3: ("ballots", True, 5, 5, 2, 0),
+        4: ("cohort", True, 0, 0, 0, 0),
+        5: ("notes", False, 3, None, None, None),
+        6: (None, False, 3, None, None, None),
+    }

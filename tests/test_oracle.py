@@ -76,6 +76,7 @@ CASES = [
     (audits.repeat_deliveries, audits_sql.REPEAT_DELIVERIES_SQL),
     (audits.batch_sizes, audits_sql.BATCH_SIZES_SQL),
     (audits.measure_outliers, audits_sql.MEASURE_OUTLIERS_SQL),
+    (audits.upload_quality, audits_sql.UPLOAD_QUALITY_SQL),
 ]
 
 # Spark type names and the DuckDB types that stand for them.
