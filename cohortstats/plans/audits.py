@@ -142,7 +142,8 @@ def upload_summary(uploads: DataFrame) -> DataFrame:
     last record, 0 when the text ends on a whole record).
 
     Counts that depend on the layout are NULL for an unknown one.  Repeated
-    uploads are identical, so their summaries are too and one is kept.
+    uploads are identical, so their summaries are equal in every column and
+    ``distinct`` keeps one with a hash aggregate (no sort of the summaries).
     """
     texts = uploads.select("batch_id", normalized_kind("kind").alias("kind"), tokens("text").alias("toks"), "received_at")
     toks = F.col("toks")
@@ -160,7 +161,7 @@ def upload_summary(uploads: DataFrame) -> DataFrame:
         (n_tokens % n_fields).alias("trailing_tokens"),
         "received_at",
     )
-    return summary.dropDuplicates(["batch_id"])
+    return summary.distinct()
 
 
 def _tagged(table: str, df: DataFrame) -> DataFrame:
