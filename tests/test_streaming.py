@@ -175,3 +175,27 @@ def test_token_intake_stream(spark, scratch):
     bad = {(r.batch_id, r.record_no): r.reason for r in read_appended(spark, f"{scratch}/bad").collect()}
     assert bad == {(2, 1): "malformed height_cm", (2, 3): "missing height_cm; missing weight_kg"}
     assert [r.batch_id for r in read_appended(spark, f"{scratch}/unk").collect()] == [3]
+
+
+def test_bounded_repeat_removal_drops_repeats_and_rows_past_the_delay(spark, scratch):
+    day = dt.timedelta(days=1)
+
+    def person(batch, seq, at):
+        return (batch, seq, 30 + seq, 170, 60.0, at)
+
+    deliveries = [
+        [person(1, s, T0) for s in range(1, 6)] + [person(1, 2, T0)],
+        [person(2, 1, T0 + 3 * day), person(2, 2, T0 + 3 * day)],
+        # A repeat inside the delay, and a new record of batch 1 typed three days earlier.
+        [person(2, 2, T0 + 3 * day), person(1, 6, T0)],
+    ]
+    results = {}
+    for within in (None, "1 day"):
+        feed = Feed(spark, f"{scratch}/{within}/in", PEOPLE, "people")
+        sink, ckpt = f"{scratch}/{within}/sink", f"{scratch}/{within}/ckpt"
+        for rows in deliveries:
+            feed.deliver(rows)
+            _run(start_summary(feed.stream(), sink, ckpt, dedupe_within=within))
+        results[within] = {r.batch_id: r.n_records for r in read_upserts(spark, sink, ["batch_id"]).collect()}
+    assert results[None] == {1: 6, 2: 2}
+    assert results["1 day"] == {1: 5, 2: 2}
