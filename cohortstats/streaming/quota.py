@@ -39,14 +39,28 @@ def _smallest(pdf: pd.DataFrame, n: int, by: list[str], order: str) -> pd.DataFr
     return pdf.sort_values([*by, order], kind="stable").groupby(by, sort=False, dropna=False).head(n)
 
 
+# Rows buffered before the map-side limit compacts them, at the least.
+COMPACT_ROWS = 1 << 18
+
+
 def _partial(n: int, by: list[str], order: str):
     def run(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = None
+        # Compact only once the buffer is several times what the last
+        # compaction kept: each row is then sorted a bounded number of times
+        # (not once per Arrow batch), and the buffer stays within a few times
+        # n rows per key plus COMPACT_ROWS.
+        parts: list[pd.DataFrame] = []
+        buffered = kept = 0
         for chunk in chunks:
-            kept = chunk if kept is None else pd.concat([kept, chunk], ignore_index=True)
-            kept = _smallest(kept, n, by, order)
-        if kept is not None and len(kept):
-            yield kept
+            parts.append(chunk)
+            buffered += len(chunk)
+            if buffered > max(4 * kept, COMPACT_ROWS):
+                merged = _smallest(pd.concat(parts, ignore_index=True), n, by, order)
+                parts, buffered, kept = [merged], len(merged), len(merged)
+        if parts:
+            merged = _smallest(pd.concat(parts, ignore_index=True), n, by, order)
+            if len(merged):
+                yield merged
 
     return run
 

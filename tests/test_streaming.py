@@ -199,3 +199,24 @@ def test_bounded_repeat_removal_drops_repeats_and_rows_past_the_delay(spark, scr
         results[within] = {r.batch_id: r.n_records for r in read_upserts(spark, sink, ["batch_id"]).collect()}
     assert results[None] == {1: 6, 2: 2}
     assert results["1 day"] == {1: 5, 2: 2}
+
+
+def test_map_side_limit_matches_one_pass_over_many_compactions(monkeypatch):
+    import random
+
+    import pandas as pd
+
+    from cohortstats.streaming import quota
+
+    rnd = random.Random(3)
+    # One busy key with most rows, many small keys, and repeated order values.
+    rows = [(0 if rnd.random() < 0.4 else rnd.randrange(1, 60), rnd.randrange(1, 400), str(rnd.randrange(7))) for _ in range(3000)]
+    rows += rows[:200]
+    frame = pd.DataFrame(rows, columns=["batch_id", "seq", "code"])
+    monkeypatch.setattr(quota, "COMPACT_ROWS", 100)
+    chunks = [frame.iloc[i : i + 37] for i in range(0, len(frame), 37)]
+    got = pd.concat(list(quota._partial(10, ["batch_id"], "seq")(iter(chunks))))
+    want = quota._smallest(frame, 10, ["batch_id"], "seq")
+    key = ["batch_id", "seq"]
+    assert got[key].sort_values(key).values.tolist() == want[key].sort_values(key).values.tolist()
+    assert got.groupby("batch_id").size().max() <= 10
