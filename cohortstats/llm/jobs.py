@@ -10,13 +10,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortstats.llm.exact_dedup import exact_groups
+from cohortstats.llm.language import held_out, identify, learn_profiles
+from cohortstats.llm.mixing import mix_totals
 from cohortstats.llm.packing import pack
+from cohortstats.llm.simhash import near_groups
 from cohortstats.llm.token_files import read_token_files, write_token_files
 from cohortstats.llm.tokens import ID_BYTES, tokenizer_path
 from cohortstats.session import new_run_dir
 from cohortstats.sources.tables import read_table
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint and near-duplicate group."""
+    return near_groups(read_table(spark, folder, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of equal texts and whether its row stays."""
+    return exact_groups(read_table(spark, folder, "documents"))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     return piece_audit(pack(read_table(spark, folder, "documents"), tokenizer_path()))
@@ -33,3 +47,16 @@ def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / ID_BYTES).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document the mix of all sources takes."""
+    return mix_totals(read_table(spark, folder, "documents"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    apart = held_out(4, 2)
+    profiles = learn_profiles(docs, ~apart)
+    return identify(docs.select("doc_id", apart.alias("held_out"), "text"), profiles).drop("text")
