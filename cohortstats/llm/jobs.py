@@ -12,11 +12,15 @@ from pyspark.sql import functions as F
 
 from cohortstats.llm.exact_dedup import exact_groups
 from cohortstats.llm.language import held_out, identify, learn_profiles
+from cohortstats.llm.licenses import scan_licenses
 from cohortstats.llm.mixing import mix_totals
+from cohortstats.llm.neighbours import nearest
 from cohortstats.llm.packing import pack
+from cohortstats.llm.quality import CUT, learn_ranking, score_quality
 from cohortstats.llm.simhash import near_groups
 from cohortstats.llm.token_files import read_token_files, write_token_files
 from cohortstats.llm.tokens import ID_BYTES, tokenizer_path
+from cohortstats.llm.toxicity import learn_chain, predict_toxicity
 from cohortstats.session import new_run_dir
 from cohortstats.sources.tables import read_table
 
@@ -60,3 +64,29 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     apart = held_out(4, 2)
     profiles = learn_profiles(docs, ~apart)
     return identify(docs.select("doc_id", apart.alias("held_out"), "text"), profiles).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth one, to watch the quality of the graph."""
+    return nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses that each document names or quotes."""
+    return scan_licenses(read_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score, learned from four fifths of the labelled ones."""
+    docs, apart = read_table(spark, folder, "documents").select("doc_id", "text"), held_out(5, 0)
+    labels = read_table(spark, folder, "labels").where(~apart).select("doc_id", (F.col("quality") == 1).alias("good"))
+    ranking = learn_ranking(docs.join(labels, "doc_id"))
+    scored = score_quality(docs.select("doc_id", apart.alias("held_out"), "text"), ranking)
+    return scored.withColumn("predicted", (F.col("score") >= CUT).cast("int"))
+
+
+def toxic_documents(docs: DataFrame, labelled: DataFrame, categories: list[str]) -> DataFrame:
+    """Each document's chance for each of ``categories``, and whether the last one, the verdict, is likelier than not."""
+    found = predict_toxicity(docs.select("doc_id", "text"), learn_chain(labelled, categories))
+    chances = [F.col(c).alias(f"{c}_chance") for c in categories]
+    return found.select("doc_id", (F.col(categories[-1]) >= 0.5).alias(categories[-1]), *chances)
