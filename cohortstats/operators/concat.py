@@ -43,7 +43,7 @@ def ordered_concat(
         F.expr(f"(`{order}` - pmod(`{order}`, {width})) div {width}").alias("_block"),
         F.col(value).cast("string").alias("_v"),
     )
-    pieces = text.groupBy(*by, "_block").agg(_joined_in_order(order, "_v", sep).alias("_piece"))
-    # A block whose values are all NULL joins to ""; drop it from the group's join.
-    pieces = pieces.withColumn("_piece", F.when(F.col("_piece") != "", F.col("_piece")))
+    pieces = text.groupBy(*by, "_block").agg(_joined_in_order(order, "_v", sep).alias("_piece"), F.count("_v").alias("_n"))
+    # A block whose values are all NULL joins to "", like one empty text; only the first is left out.
+    pieces = pieces.withColumn("_piece", F.when(F.col("_n") > 0, F.col("_piece")))
     return pieces.groupBy(*by).agg(_joined_in_order("_block", "_piece", sep).alias(name))

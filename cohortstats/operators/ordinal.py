@@ -7,10 +7,9 @@ any size is spread over many tasks, and each block then adds the total of the
 blocks before it.  The block totals are a small table (one row per block),
 whose own window holds at most ``rows / block_size`` rows for the largest group.
 
-``global_ordinal`` numbers all rows of a table as one run: it range-partitions
-on the order columns, counts the rows of each partition, and adds the prefix
-sum of those counts.  The offsets table has exactly one row per shuffle
-partition, so broadcasting it is bounded by the partition count, not the data.
+``global_ordinal`` numbers all rows of a table as one run in the same way: the
+rows before a block are summed over ranges of the group column first, so that no
+window sees more than a range or the list of ranges.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortstats.session import shuffle_partitions
-
 # Width of an order-value block.  A block never holds more rows than this, so
 # it bounds the rows one window task sorts for a single group.
 DEFAULT_BLOCK_SIZE = 1 << 20
@@ -95,33 +92,44 @@ def with_slot(
     return out.withColumn(name, F.col(name) + F.lit(1))
 
 
+def _running_total(sizes: DataFrame, order: Sequence[str], width: int) -> DataFrame:
+    """``order`` columns and ``_offset``, the sum of ``_n`` over all rows before, in the order of long columns.
+
+    Rows are summed per range of ``width`` values of the first column, so the
+    only window over the whole table has a row for each such range.
+    """
+    band = F.expr(f"(`{order[0]}` - pmod(`{order[0]}`, {width})) div {width}").alias("_range")
+    banded = sizes.select("*", band)
+    whole = Window.orderBy(F.col("_range").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = banded.groupBy("_range").agg(F.sum("_n").alias("_total"))
+    ranges = ranges.select(F.col("_range").alias("_of"), F.coalesce(F.sum("_total").over(whole), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = banded.withColumn("_local", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    joined = local.join(ranges, local._range.eqNullSafe(ranges._of))
+    return joined.select(*order, (F.col("_local") + F.col("_before")).alias("_offset"))
+
+
 def global_ordinal(
     df: DataFrame,
     order: Sequence[str] = ("batch_id", "seq"),
     name: str = "ordinal",
     distinct: bool = True,
-    partitions: int | None = None,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+    range_width: int = 4096,
 ) -> DataFrame:
     """Number every row of the table from 1 by ``order`` as one run.
 
-    ``order`` must be unique per row once repeats are removed.  The range
-    shuffle is the only full shuffle; the partition sizes are summed on a table
-    with one row per partition, which is broadcast back.
+    ``order`` holds a group column and an order column, both whole numbers, and
+    must be unique per row once repeats are removed.  A row's number is its place
+    in its block of the order column plus the rows of all blocks before.  Blocks
+    follow from the values alone, so the two sides of the join always agree.
     """
-    order = list(order)
-    n_parts = partitions or shuffle_partitions(df.sparkSession)
-    ranged = df.repartitionByRange(n_parts, *order)
+    group, seq = order
+    width = int(block_size)
+    keyed = df.withColumn(_BLOCK, F.expr(f"(`{seq}` - pmod(`{seq}`, {width})) div {width}")).repartition(group, _BLOCK)
     if distinct:
-        ranged = ranged.dropDuplicates(order)
-    ranged = ranged.sortWithinPartitions(*order)
-    part = F.spark_partition_id()
-    tagged = ranged.withColumn("_part", part).withColumn(
-        "_pos", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)
-    )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    out = tagged.join(F.broadcast(offsets), "_part")
-    return out.withColumn(name, (F.col("_offset") + F.col("_pos") + F.lit(1)).cast("long")).drop(
-        "_part", "_pos", "_offset"
-    )
+        keyed = keyed.dropDuplicates([group, _BLOCK, seq])
+    placed = keyed.withColumn(name, F.row_number().over(Window.partitionBy(group, _BLOCK).orderBy(seq)))
+    sizes = keyed.groupBy(group, _BLOCK).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = _running_total(sizes, [group, _BLOCK], range_width)
+    return placed.join(offsets, [group, _BLOCK]).withColumn(name, (F.col(name) + F.col("_offset")).cast("long")).drop(_BLOCK, "_offset")

@@ -72,7 +72,9 @@ def append_new_records(df: DataFrame, path: str, key: Sequence[str] = ("batch_id
     fresh = df.dropDuplicates(list(key))
     try:
         existing = spark.read.parquet(path).select(*key)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         existing = None
     if existing is not None:
         fresh = fresh.join(existing, list(key), "left_anti")

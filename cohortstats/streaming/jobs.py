@@ -10,14 +10,9 @@ Each job has two forms:
   for it to finish and returns the sink's current table.
 
 Repeated deliveries are removed with streaming ``dropDuplicates`` on the record
-key.  By default its state keeps every key seen (no watermark), so a repeat is
-dropped and a late row still counts however late it comes.  Jobs that remove
-repeats also take ``dedupe_within`` (a delay such as ``"1 day"``): a watermark
-then trails the latest typing time by that delay, a key leaves the state once
-the watermark passes it, and rows typed before the watermark are dropped as
-too late.  That bounds the state by the keys typed within the delay; choose a
-delay longer than the latest delivery you must still count.  On a large
-cluster use the RocksDB state store provider
+key.  The state keeps every key seen (no watermark), so a repeat is dropped and
+a late row still counts however late it comes.  On a large cluster use the
+RocksDB state store provider
 (``spark.sql.streaming.stateStore.providerClass``), which keeps that state on
 the executors' local disks with changelog checkpoints to the shared folder.
 
@@ -71,26 +66,17 @@ def _start_upsert(stream: DataFrame, sink: str, checkpoint: str, name: str, **tr
     return _start_batches(stream, lambda mb, epoch: write_epoch(mb, sink, epoch), checkpoint, "update", name, **trigger)
 
 
-# Typing (or upload) time of each intake stream, the event time of bounded repeat removal.
-EVENT_TIME = {"people": "entered_at", "grades": "entered_at", "ballots": "cast_at", "token_text": "received_at"}
-_EVENT = "_event_time"
-
-
-def _distinct(stream: DataFrame, key=RECORD_KEY, within: str | None = None, event_time: str = "entered_at") -> DataFrame:
-    """Rows with repeated keys removed; with ``within``, keys are kept in state only for that delay."""
-    if within is None:
-        return stream.dropDuplicates(list(key))
-    # A watermark needs a TIMESTAMP column; the intake times are TIMESTAMP_NTZ.
-    timed = stream.withColumn(_EVENT, F.col(event_time).cast("timestamp")).withWatermark(_EVENT, within)
-    return timed.dropDuplicatesWithinWatermark(list(key)).drop(_EVENT)
+def _distinct(stream: DataFrame, key=RECORD_KEY) -> DataFrame:
+    """Rows with repeated keys removed; every key stays in state, so a late row always counts."""
+    return stream.dropDuplicates(list(key))
 
 
 # ---------------------------------------------------------------- stateless and running jobs
 
 
-def classify_stream(grades: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+def classify_stream(grades: DataFrame) -> DataFrame:
     """Each distinct student record's mean and band."""
-    g = grade_plan.with_mean(_distinct(grades, within=dedupe_within, event_time=EVENT_TIME["grades"]))
+    g = grade_plan.with_mean(_distinct(grades))
     return g.select("batch_id", "seq", "mean", band(F.col("mean")).alias("band"))
 
 
@@ -100,11 +86,10 @@ def start_classify(
     checkpoint: str,
     available_now: bool = True,
     processing_time=None,
-    dedupe_within: str | None = None,
 ):
     """Append each record's mean and band to the Parquet table ``sink`` (exactly once)."""
     writer = (
-        classify_stream(grades, dedupe_within)
+        classify_stream(grades)
         .writeStream.queryName("stream_classify")
         .format("parquet")
         .outputMode("append")
@@ -114,63 +99,65 @@ def start_classify(
     return _trigger(writer, available_now, processing_time).start()
 
 
-def summary_stream(people: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+def summary_stream(people: DataFrame) -> DataFrame:
     """Per batch, the population measures over every distinct record so far."""
     cols = people_plan.measure_columns()
     names = ["n_records", "n_over_50", "mean_height_10_20", "pct_under_40kg"]
-    records = _distinct(people, within=dedupe_within, event_time=EVENT_TIME["people"])
+    records = _distinct(people)
     return records.groupBy("batch_id").agg(*[cols[n].alias(n) for n in names])
 
 
 def start_summary(
-    people: DataFrame, sink: str, checkpoint: str, dedupe_within: str | None = None, **trigger
+    people: DataFrame, sink: str, checkpoint: str, **trigger
 ) -> StreamingQuery:
     """Keep the upsert sink ``sink`` holding each batch's current measures."""
-    return _start_upsert(summary_stream(people, dedupe_within), sink, checkpoint, "stream_summary", **trigger)
+    return _start_upsert(summary_stream(people), sink, checkpoint, "stream_summary", **trigger)
 
 
-def election_running_stream(ballots: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+def election_running_stream(ballots: DataFrame) -> DataFrame:
     """Per batch, the full tally of every distinct attempt so far, with shares."""
     cols = ballot_plan.tally_columns()
     names = [*ballot_plan.TALLY_NAMES, "n_invalid"]
-    attempts = _distinct(ballots, within=dedupe_within, event_time=EVENT_TIME["ballots"])
+    attempts = _distinct(ballots)
     counts = attempts.groupBy("batch_id").agg(*[cols[n].alias(n) for n in names])
     return ballot_plan.with_shares(counts).select("batch_id", *ballot_plan.FULL_NAMES)
 
 
 def start_election_running(
-    ballots: DataFrame, sink: str, checkpoint: str, dedupe_within: str | None = None, **trigger
+    ballots: DataFrame, sink: str, checkpoint: str, **trigger
 ) -> StreamingQuery:
     """Keep the upsert sink ``sink`` holding each batch's current tally."""
-    return _start_upsert(election_running_stream(ballots, dedupe_within), sink, checkpoint, "stream_election_running", **trigger)
+    return _start_upsert(election_running_stream(ballots), sink, checkpoint, "stream_election_running", **trigger)
 
 
-def band_counts_stream(grades: DataFrame, dedupe_within: str | None = None) -> DataFrame:
+def band_counts_stream(grades: DataFrame) -> DataFrame:
     """Per class, pass, resit and fail counts over every distinct record so far."""
     cols = grade_plan.summary_columns()
-    g = grade_plan.with_mean(_distinct(grades, within=dedupe_within, event_time=EVENT_TIME["grades"]))
+    g = grade_plan.with_mean(_distinct(grades))
     return g.groupBy("batch_id").agg(*[cols[n].alias(n) for n in ("n_pass", "n_resit", "n_fail")])
 
 
 def start_band_counts(
-    grades: DataFrame, sink: str, checkpoint: str, dedupe_within: str | None = None, **trigger
+    grades: DataFrame, sink: str, checkpoint: str, **trigger
 ) -> StreamingQuery:
     """Keep the upsert sink ``sink`` holding each class's current band counts."""
-    return _start_upsert(band_counts_stream(grades, dedupe_within), sink, checkpoint, "stream_band_counts", **trigger)
+    return _start_upsert(band_counts_stream(grades), sink, checkpoint, "stream_band_counts", **trigger)
 
 
 def start_reject_invalid(
-    ballots: DataFrame, accepted: str, rejected: str, checkpoint: str, dedupe_within: str | None = None, **trigger
+    ballots: DataFrame, accepted: str, rejected: str, checkpoint: str, **trigger
 ) -> StreamingQuery:
     """Route distinct attempts with a code in 1 to 6 to ``accepted`` and the rest to ``rejected``."""
-    attempts = _distinct(ballots, within=dedupe_within, event_time=EVENT_TIME["ballots"]).select(*ballot_plan.BALLOT_COLUMNS)
+    attempts = _distinct(ballots).select(*ballot_plan.BALLOT_COLUMNS)
     ok = is_valid_code("code")
 
     def handle(mb: DataFrame, epoch: int) -> None:
         mb = mb.persist()
-        write_epoch(mb.where(ok), accepted, epoch)
-        write_epoch(mb.where(~ok), rejected, epoch)
-        mb.unpersist()
+        try:
+            write_epoch(mb.where(ok), accepted, epoch)
+            write_epoch(mb.where(~ok), rejected, epoch)
+        finally:
+            mb.unpersist()
 
     return _start_batches(attempts, handle, checkpoint, "append", "stream_reject_invalid", **trigger)
 
@@ -182,7 +169,6 @@ def start_token_intake(
     unknown: str,
     checkpoint: str,
     kind: str = "people",
-    dedupe_within: str | None = None,
     **trigger,
 ) -> StreamingQuery:
     """Parse uploads of layout ``kind`` as they arrive.
@@ -191,15 +177,17 @@ def start_token_intake(
     tokens and reason to ``bad``, and uploads of a missing or unknown layout to
     ``unknown``.  A repeated upload (same batch_id) is parsed once.
     """
-    distinct = _distinct(uploads, ["batch_id"], within=dedupe_within, event_time=EVENT_TIME["token_text"])
+    distinct = _distinct(uploads, ["batch_id"])
 
     def handle(mb: DataFrame, epoch: int) -> None:
         mb = mb.persist()
-        ok, not_ok = upload_plan.intake(mb, kind)
-        write_epoch(ok, good, epoch)
-        write_epoch(not_ok, bad, epoch)
-        write_epoch(upload_plan.unknown_kind_uploads(mb), unknown, epoch)
-        mb.unpersist()
+        try:
+            ok, not_ok = upload_plan.intake(mb, kind)
+            write_epoch(ok, good, epoch)
+            write_epoch(not_ok, bad, epoch)
+            write_epoch(upload_plan.unknown_kind_uploads(mb), unknown, epoch)
+        finally:
+            mb.unpersist()
 
     return _start_batches(distinct, handle, checkpoint, "append", "stream_token_intake", **trigger)
 

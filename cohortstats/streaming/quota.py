@@ -39,28 +39,24 @@ def _smallest(pdf: pd.DataFrame, n: int, by: list[str], order: str) -> pd.DataFr
     return pdf.sort_values([*by, order], kind="stable").groupby(by, sort=False, dropna=False).head(n)
 
 
-# Rows buffered before the map-side limit compacts them, at the least.
+# Rows that the map-side limit looks at together, at the least; they bound a task's memory.
 COMPACT_ROWS = 1 << 18
 
 
 def _partial(n: int, by: list[str], order: str):
     def run(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Compact only once the buffer is several times what the last
-        # compaction kept: each row is then sorted a bounded number of times
-        # (not once per Arrow batch), and the buffer stays within a few times
-        # n rows per key plus COMPACT_ROWS.
+        # The state function takes the first n of all that arrives, so each run
+        # of rows can pass on its own first n at once and be forgotten.
         parts: list[pd.DataFrame] = []
-        buffered = kept = 0
+        buffered = 0
         for chunk in chunks:
             parts.append(chunk)
             buffered += len(chunk)
-            if buffered > max(4 * kept, COMPACT_ROWS):
-                merged = _smallest(pd.concat(parts, ignore_index=True), n, by, order)
-                parts, buffered, kept = [merged], len(merged), len(merged)
-        if parts:
-            merged = _smallest(pd.concat(parts, ignore_index=True), n, by, order)
-            if len(merged):
-                yield merged
+            if buffered >= COMPACT_ROWS:
+                yield _smallest(pd.concat(parts, ignore_index=True), n, by, order)
+                parts, buffered = [], 0
+        if buffered:
+            yield _smallest(pd.concat(parts, ignore_index=True), n, by, order)
 
     return run
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -79,13 +80,23 @@ def test_first_n_with_and_without_validity(spark):
     assert valid == exp_valid
 
 
-def test_global_ordinal_over_many_partitions(spark):
-    rows = [(b, s) for b in range(20) for s in range(1, 40, 3)]
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_global_ordinal_numbers_every_row_once(spark, reuse):
+    rows = [(b, s, f"kept {b}") for b in range(-30, 300, 7) for s in range(1, 40, 3)]
     random.Random(3).shuffle(rows)
-    df = spark.createDataFrame(rows + rows[:15], "batch_id long, seq long").repartition(5)
-    got = {(r.batch_id, r.seq): r.ordinal for r in global_ordinal(df, partitions=6).collect()}
-    expected = {key: i + 1 for i, key in enumerate(sorted(set(rows)))}
-    assert got == expected
+    df = spark.createDataFrame(rows + rows[:15], "batch_id long, seq long, note string").repartition(5)
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got = {(r.batch_id, r.seq, r.note): r.ordinal for r in global_ordinal(df, block_size=8, range_width=50).collect()}
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    assert got == {key: i + 1 for i, key in enumerate(sorted(set(rows)))}
+
+
+def test_ordered_concat_keeps_an_empty_text_in_a_block_of_its_own(spark):
+    df = spark.createDataFrame([(1, 1, "a"), (1, 9, ""), (1, 17, None)], "batch_id long, seq long, code string")
+    assert ordered_concat(df, "code", "codes", block_size=8).first().codes == "a, "
 
 
 def test_ordered_concat_across_blocks_skips_nulls(spark):

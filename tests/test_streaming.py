@@ -177,7 +177,7 @@ def test_token_intake_stream(spark, scratch):
     assert [r.batch_id for r in read_appended(spark, f"{scratch}/unk").collect()] == [3]
 
 
-def test_bounded_repeat_removal_drops_repeats_and_rows_past_the_delay(spark, scratch):
+def test_repeats_are_dropped_and_a_row_three_days_late_counts(spark, scratch):
     day = dt.timedelta(days=1)
 
     def person(batch, seq, at):
@@ -186,22 +186,18 @@ def test_bounded_repeat_removal_drops_repeats_and_rows_past_the_delay(spark, scr
     deliveries = [
         [person(1, s, T0) for s in range(1, 6)] + [person(1, 2, T0)],
         [person(2, 1, T0 + 3 * day), person(2, 2, T0 + 3 * day)],
-        # A repeat inside the delay, and a new record of batch 1 typed three days earlier.
+        # A repeat, and a new record of batch 1 typed three days earlier.
         [person(2, 2, T0 + 3 * day), person(1, 6, T0)],
     ]
-    results = {}
-    for within in (None, "1 day"):
-        feed = Feed(spark, f"{scratch}/{within}/in", PEOPLE, "people")
-        sink, ckpt = f"{scratch}/{within}/sink", f"{scratch}/{within}/ckpt"
-        for rows in deliveries:
-            feed.deliver(rows)
-            _run(start_summary(feed.stream(), sink, ckpt, dedupe_within=within))
-        results[within] = {r.batch_id: r.n_records for r in read_upserts(spark, sink, ["batch_id"]).collect()}
-    assert results[None] == {1: 6, 2: 2}
-    assert results["1 day"] == {1: 5, 2: 2}
-
-
-def test_map_side_limit_matches_one_pass_over_many_compactions(monkeypatch):
+    feed = Feed(spark, f"{scratch}/in", PEOPLE, "people")
+    for rows in deliveries:
+        feed.deliver(rows)
+        _run(start_summary(feed.stream(), f"{scratch}/sink", f"{scratch}/ckpt"))
+    counts = {r.batch_id: r.n_records for r in read_upserts(spark, f"{scratch}/sink", ["batch_id"]).collect()}
+    assert counts == {1: 6, 2: 2}
+
+
+def test_map_side_limit_passes_on_each_run_of_rows(monkeypatch):
     import random
 
     import pandas as pd
@@ -215,8 +211,9 @@ def test_map_side_limit_matches_one_pass_over_many_compactions(monkeypatch):
     frame = pd.DataFrame(rows, columns=["batch_id", "seq", "code"])
     monkeypatch.setattr(quota, "COMPACT_ROWS", 100)
     chunks = [frame.iloc[i : i + 37] for i in range(0, len(frame), 37)]
-    got = pd.concat(list(quota._partial(10, ["batch_id"], "seq")(iter(chunks))))
+    runs = list(quota._partial(10, ["batch_id"], "seq")(iter(chunks)))
+    assert all(run.groupby("batch_id").size().max() <= 10 for run in runs)
+    got = quota._smallest(pd.concat(runs), 10, ["batch_id"], "seq")
     want = quota._smallest(frame, 10, ["batch_id"], "seq")
     key = ["batch_id", "seq"]
     assert got[key].sort_values(key).values.tolist() == want[key].sort_values(key).values.tolist()
-    assert got.groupby("batch_id").size().max() <= 10
