@@ -72,7 +72,7 @@ class TextEncoder:
     afresh, so memory stays bounded whatever the texts hold.
     """
 
-    def __init__(self, path: str, remember: int = 400_000):
+    def __init__(self, path: str, remember: int = 1_200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
