@@ -74,7 +74,7 @@ def learn_profiles(docs: DataFrame, learn: Column, per_language: int = PER_LANGU
     The rows are the first ``per_language`` of each language by the hash of ``doc_id``.
     """
     labelled = docs.where(learn & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
-    picked = labelled.select("doc_id", "lang", F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(256)).alias("part"))
+    picked = labelled.select("doc_id", "lang", F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(16)).alias("part"))
     for group in (["lang", "part"], ["lang"]):  # in parts first, so that a language's last task sees few rows
         order = Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id")
         picked = picked.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= per_language).drop("nth")
