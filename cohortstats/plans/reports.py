@@ -54,21 +54,25 @@ def _int(col: str) -> Column:
     return F.col(col).cast("string")
 
 
-def cohort_lines(report: DataFrame) -> DataFrame:
+def _cohort_text() -> list[Column]:
     mean = F.col("mean_height_over_50")
-    line = F.when(mean.isNotNull(), label(COHORT_MEAN_LINE, decimal_text(mean))).otherwise(F.lit(COHORT_EMPTY_LINE))
-    return report_lines(report, [line])
+    return [F.when(mean.isNotNull(), label(COHORT_MEAN_LINE, decimal_text(mean))).otherwise(F.lit(COHORT_EMPTY_LINE))]
+
+
+def _population_text() -> list[Column]:
+    return [
+        label(POPULATION_LINES[0], _int("n_over_50")),
+        label(POPULATION_LINES[1], decimal_text(F.col("mean_height_10_20"))),
+        label(POPULATION_LINES[2], decimal_text(F.col("pct_under_40kg")), "%"),
+    ]
+
+
+def cohort_lines(report: DataFrame) -> DataFrame:
+    return report_lines(report, _cohort_text())
 
 
 def population_lines(report: DataFrame) -> DataFrame:
-    return report_lines(
-        report,
-        [
-            label(POPULATION_LINES[0], _int("n_over_50")),
-            label(POPULATION_LINES[1], decimal_text(F.col("mean_height_10_20"))),
-            label(POPULATION_LINES[2], decimal_text(F.col("pct_under_40kg")), "%"),
-        ],
-    )
+    return report_lines(report, _population_text())
 
 
 def grade_lines(report: DataFrame) -> DataFrame:
@@ -100,24 +104,36 @@ def election_lines(report: DataFrame) -> DataFrame:
     )
 
 
-def people_report_lines(people: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(cohort lines, population lines) from ONE quota aggregate over the people table."""
+def people_report_lines(people: DataFrame) -> DataFrame:
+    """Cohort and population lines, tagged by program, from one quota aggregate over the people table."""
     measures = people_plan.quota_measures(
         people, ["n_over_50", "mean_height_over_50", "mean_height_10_20", "pct_under_40kg"]
     )
-    return cohort_lines(measures), population_lines(measures)
+    cohort = _cohort_text()
+    lines = report_lines(measures, [*cohort, *_population_text()])
+    of_cohort = F.col("line_no") <= len(cohort)
+    return lines.select(
+        F.when(of_cohort, "cohort").otherwise("population").alias("program"),
+        "batch_id",
+        F.when(of_cohort, F.col("line_no")).otherwise(F.col("line_no") - len(cohort)).alias("line_no"),
+        "line",
+    )
+
+
+def program_lines(people: DataFrame, grades: DataFrame, ballots: DataFrame) -> DataFrame:
+    """Every result line of the four programs, tagged by program; each table is read once."""
+    summary = grade_plan.quota_summary(grades, ["n_pass", "n_resit", "n_fail", "class_mean"])
+    of_grades = grade_lines(summary).select(F.lit("grades").alias("program"), "*")
+    of_election = election_lines(ballot_plan.quota_tally(ballots)).select(F.lit("election").alias("program"), "*")
+    return people_report_lines(people).unionByName(of_grades).unionByName(of_election)
 
 
 def short_batches(people: DataFrame, grades: DataFrame, ballots: DataFrame) -> DataFrame:
     """Batches that cannot fill their program's quota, with their record count."""
 
     def short(df: DataFrame, source: str, quota: int, ok: Column | None = None) -> DataFrame:
-        recs = distinct_records(df if ok is None else df.where(ok)).select("batch_id", "seq")
-        sizes = recs.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_records"))
-        if ok is not None:
-            # Batches whose attempts are all invalid hold no valid record at all.
-            present = df.select("batch_id").distinct()
-            sizes = present.join(sizes, "batch_id", "left").fillna(0, ["n_records"])
+        n_records = F.count(F.lit(1)) if ok is None else F.count_if(ok)
+        sizes = distinct_records(df).groupBy("batch_id").agg(n_records.alias("n_records"))
         return sizes.where(F.col("n_records") < F.lit(quota)).select(
             F.lit(source).alias("source"), "batch_id", "n_records", F.lit(quota).cast("int").alias("quota")
         )
@@ -157,15 +173,7 @@ def incomplete_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def all_report_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every printed result line of the four programs, tagged by program."""
-    cohort, population = people_report_lines(read_table(spark, root, "people"))
-    grades = grade_report_lines(spark, root)
-    election = election_report_lines(spark, root)
-    parts = [("cohort", cohort), ("population", population), ("grades", grades), ("election", election)]
-    tagged = [df.select(F.lit(name).alias("program"), "batch_id", "line_no", "line") for name, df in parts]
-    out = tagged[0]
-    for df in tagged[1:]:
-        out = out.unionByName(df)
-    return out
+    return program_lines(*[read_table(spark, root, name) for name in ("people", "grades", "ballots")])
 
 
 def publish_report_lines(spark: SparkSession, root: str, path: str) -> None:

@@ -5,22 +5,31 @@ straight from uploads.
 Each upload (a ``token_text`` row) names its layout in ``kind`` (trimmed and
 lower-cased before use).  Repeated uploads of the same ``batch_id`` are
 identical and count once.  Texts are cut into tokens and records inside the
-row; only whole uploads move in the repeat-removal shuffle, and the reports
-then read just the first records of each upload.
+row.  The intake jobs move whole uploads to remove repeats; the reports cut out
+the records that they need first and move only those.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortstats.functions import band, is_valid_code
+from cohortstats.functions.bands import FAIL, PASS, RESIT
 from cohortstats.plans import ballots as ballot_plan
+from cohortstats.plans import grades as grade_plan
 from cohortstats.plans import people as people_plan
-from cohortstats.sources import read_table, write_table
+from cohortstats.plans import reports
+from cohortstats.sources import read_table, write_lines, write_table
 from cohortstats.sources.tokens import (
     LAYOUTS,
     normalized_kind,
+    parse_field,
     parse_int,
+    record_array,
     record_problems,
     token_records,
     tokens,
@@ -74,6 +83,56 @@ def ballot_attempts(uploads: DataFrame) -> DataFrame:
     )
 
 
+def leading_records(uploads: DataFrame, kind: str, n: int) -> DataFrame:
+    """Per upload of one layout, ``records``: its first ``n`` records in text order, malformed fields NULL."""
+    fields = LAYOUTS[kind]
+    raw = F.slice(record_array(F.col("text"), fields), 1, n)
+
+    def typed(record: Column) -> Column:
+        return F.struct(*[parse_field(record[f"{name}_raw"], type_).alias(name) for name, type_ in fields])
+
+    cut = uploads.where(normalized_kind("kind") == F.lit(kind))
+    return cut.select("batch_id", F.transform(raw, typed).alias("records")).dropDuplicates(["batch_id"])
+
+
+def people_measures(uploads: DataFrame, kind: str, names: Sequence[str], n: int = people_plan.PEOPLE_QUOTA) -> DataFrame:
+    """The named people measures of each upload over its first ``n`` records."""
+    first = leading_records(uploads, kind, n).select("batch_id", F.posexplode("records").alias("seq", "_r"))
+    return people_plan.quota_measures(first.select("batch_id", "seq", "_r.*"), names, n=n)
+
+
+def grade_measures(uploads: DataFrame, n: int = grade_plan.GRADES_QUOTA) -> DataFrame:
+    """Band counts and class mean of each grades upload over its first ``n`` students.
+
+    The means are added in record order inside the row, so the class mean is
+    the same to the last digit on every run.
+    """
+    full = leading_records(uploads, "grades", n).where(F.size("records") == F.lit(n))
+    means = full.select(
+        "batch_id", F.filter(F.transform("records", lambda r: (r["grade1"] + r["grade2"]) / 2), F.isnotnull).alias("means")
+    )
+
+    def in_band(name: str) -> Column:
+        return F.size(F.filter("means", lambda m: band(m) == F.lit(name))).cast("long")
+
+    total = F.aggregate("means", F.lit(0.0), lambda so_far, m: so_far + m)
+    return means.select(
+        "batch_id",
+        in_band(PASS).alias("n_pass"),
+        in_band(RESIT).alias("n_resit"),
+        in_band(FAIL).alias("n_fail"),
+        F.try_divide(total, F.size("means")).alias("class_mean"),
+    )
+
+
+def ballot_tally(uploads: DataFrame, n: int = ballot_plan.BALLOT_QUOTA) -> DataFrame:
+    """Tally of each ballot upload over its first ``n`` valid codes."""
+    codes = F.filter(F.transform(tokens("text"), parse_int), lambda code: is_valid_code(code))
+    cut = uploads.where(normalized_kind("kind") == F.lit("ballots")).select("batch_id", F.slice(codes, 1, n).alias("codes"))
+    first = cut.dropDuplicates(["batch_id"]).select("batch_id", F.posexplode("codes").alias("seq", "code"))
+    return ballot_plan.quota_tally(first, n=n)
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -118,12 +177,29 @@ def publish_unknown_uploads(spark: SparkSession, root: str, path: str) -> None:
 
 def text_population_report(spark: SparkSession, root: str, n: int = people_plan.PEOPLE_QUOTA) -> DataFrame:
     """Population report per people upload over its first 10 records (malformed fields NULL)."""
-    recs = parsed_records(_uploads(spark, root), "people")
-    first = recs.where(F.col("record_no") <= F.lit(n)).withColumnRenamed("record_no", "seq")
-    return people_plan.quota_measures(first, ["n_over_50", "mean_height_10_20", "pct_under_40kg"], n=n)
+    return people_measures(_uploads(spark, root), "people", ["n_over_50", "mean_height_10_20", "pct_under_40kg"], n)
 
 
 def text_election_report(spark: SparkSession, root: str, n: int = ballot_plan.BALLOT_QUOTA) -> DataFrame:
     """Election result per ballot upload over its first 10 valid attempts."""
-    attempts = ballot_attempts(_uploads(spark, root)).withColumnRenamed("attempt_no", "seq")
-    return ballot_plan.quota_tally(attempts, n=n)
+    return ballot_tally(_uploads(spark, root), n)
+
+
+def upload_report_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every printed result line of every upload, by the program of its layout."""
+    uploads = _uploads(spark, root)
+    population = people_measures(uploads, "people", ["n_over_50", "mean_height_10_20", "pct_under_40kg"])
+    cohort = people_measures(uploads, "cohort", ["mean_height_over_50"])
+    parts = {
+        "population": reports.population_lines(population),
+        "cohort": reports.cohort_lines(cohort),
+        "grades": reports.grade_lines(grade_measures(uploads)),
+        "election": reports.election_lines(ballot_tally(uploads)),
+    }
+    tagged = [df.select("batch_id", F.lit(program).alias("program"), "line_no", "line") for program, df in parts.items()]
+    return reduce(DataFrame.unionByName, tagged)
+
+
+def publish_upload_lines(spark: SparkSession, root: str, path: str) -> None:
+    """Write the result lines of every upload as text, in one folder per program."""
+    write_lines(upload_report_lines(spark, root), path, partition_by=["program"])

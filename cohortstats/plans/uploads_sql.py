@@ -4,6 +4,8 @@ Tokens are split with the same rule as the jobs: maximal runs of characters
 other than space, tab, LF, CR, VT and FF.
 """
 
+from cohortstats.plans.reports_sql import COHORT_TEXTS, ELECTION_TEXTS, GRADE_TEXTS, POPULATION_TEXTS, report_lines_sql
+
 _TOK = r"[^ \t\n\r\x0B\f]+"
 _KIND = "lower(regexp_replace(kind, '^\\s+|\\s+$', '', 'g'))"
 
@@ -72,3 +74,24 @@ TEXT_ELECTION_REPORT_SQL = (
     f"CAST({_TOTAL} AS BIGINT) AS total_votes, CAST(votes_null AS DOUBLE) / {_TOTAL} * 100 AS pct_null, "
     f"CAST(votes_blank AS DOUBLE) / {_TOTAL} * 100 AS pct_blank FROM t"
 )
+_COHORT_MEASURES_SQL = _records("cohort", [("age", "int"), ("height_cm", "int")]) + (
+    "SELECT batch_id, avg(height_cm) FILTER (WHERE age > 50) AS mean_height_over_50 "
+    "FROM rec WHERE record_no <= 10 GROUP BY batch_id HAVING count(*) = 10"
+)
+_GRADE_MEASURES_SQL = _records("grades", [("grade1", "double"), ("grade2", "double")]) + (
+    "SELECT batch_id, CAST(count(*) FILTER (WHERE mean >= 7) AS BIGINT) AS n_pass, "
+    "CAST(count(*) FILTER (WHERE mean > 3 AND mean < 7) AS BIGINT) AS n_resit, "
+    "CAST(count(*) FILTER (WHERE mean <= 3) AS BIGINT) AS n_fail, "
+    "list_reduce(list_prepend(CAST(0 AS DOUBLE), list(mean ORDER BY record_no) FILTER (WHERE mean IS NOT NULL)), "
+    "lambda a, b: a + b) / nullif(count(mean), 0) AS class_mean "
+    "FROM (SELECT *, (grade1 + grade2) / 2 AS mean FROM rec WHERE record_no <= 6) GROUP BY batch_id HAVING count(*) = 6"
+)
+UPLOAD_REPORT_LINES_SQL = " UNION ALL ".join(
+    f"SELECT batch_id, '{program}' AS program, line_no, line FROM ({report_lines_sql(sql, lines)})"
+    for program, sql, lines in (
+        ("population", TEXT_POPULATION_REPORT_SQL, POPULATION_TEXTS),
+        ("cohort", _COHORT_MEASURES_SQL, COHORT_TEXTS),
+        ("grades", _GRADE_MEASURES_SQL, GRADE_TEXTS),
+        ("election", TEXT_ELECTION_REPORT_SQL, ELECTION_TEXTS),
+    )
+)

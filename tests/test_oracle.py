@@ -6,11 +6,11 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from cohortstats.plans import audits, audits_sql, ballots, ballots_sql, bounds, bounds_sql, grades, grades_sql
-from cohortstats.plans import people, people_sql, reports, reports_sql, uploads, uploads_sql
+from cohortstats.plans import arrivals, arrivals_sql, audits, audits_sql, ballots, ballots_sql, bounds, bounds_sql, grades, grades_sql
+from cohortstats.plans import people, people_sql, rankings, rankings_sql, reports, reports_sql, uploads, uploads_sql
 from helpers import norm
 
-TABLES = ["people", "grades", "ballots", "bounds", "token_text"]
+TABLES = ["people", "grades", "ballots", "bounds", "token_text", "people_receipts", "grades_receipts", "ballots_receipts"]
 
 CASES = [
     (people.count_over_50, people_sql.COUNT_OVER_50_SQL),
@@ -77,6 +77,14 @@ CASES = [
     (audits.batch_sizes, audits_sql.BATCH_SIZES_SQL),
     (audits.measure_outliers, audits_sql.MEASURE_OUTLIERS_SQL),
     (audits.upload_quality, audits_sql.UPLOAD_QUALITY_SQL),
+    (arrivals.late_arrivals, arrivals_sql.LATE_ARRIVALS_SQL),
+    (arrivals.intake_reconciliation, arrivals_sql.INTAKE_RECONCILIATION_SQL),
+    (arrivals.late_corrections, arrivals_sql.LATE_CORRECTIONS_SQL),
+    (arrivals.election_night, arrivals_sql.ELECTION_NIGHT_SQL),
+    (rankings.class_ranking, rankings_sql.CLASS_RANKING_SQL),
+    (rankings.election_standings, rankings_sql.ELECTION_STANDINGS_SQL),
+    (rankings.growth_chart, rankings_sql.GROWTH_CHART_SQL),
+    (uploads.upload_report_lines, uploads_sql.UPLOAD_REPORT_LINES_SQL),
 ]
 
 # Spark type names and the DuckDB types that stand for them.
