@@ -97,7 +97,11 @@ def learn_profiles(docs: DataFrame, learn: Column, per_language: int = PER_LANGU
 
 
 def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``; a text that is null or has no letter is ``und`` with score 0."""
+    """``docs`` with ``lang_pred`` and ``score``, in place of columns of these names.
+
+    A text that is null or has no letter is ``und`` with score 0.
+    """
+    docs = docs.drop("lang_pred", "score")
     schema = docs.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

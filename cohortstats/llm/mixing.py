@@ -16,7 +16,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortstats.llm.stored import stored
@@ -136,7 +136,7 @@ def mix(sized: DataFrame, sources: DataFrame, block: int = BLOCK, shards: int =
     return slots.join(blocks, ["source_no", "block"]).select("shard", "slot", "pass", "row", "start", "words")
 
 
-def sized_rows(docs: DataFrame, *columns: str) -> DataFrame:
+def sized_rows(docs: DataFrame, *columns: str | Column) -> DataFrame:
     """``docs`` with a unique ``row`` and its ``size`` in words (null text: 0), as a stored table."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
     return stored(docs.select(F.monotonically_increasing_id().alias("row"), "source", size, *columns), "sized")
@@ -157,10 +157,13 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     A document taken whole keeps its text.  Of others the taken runs of words
     remain, joined by single spaces, and ``n_chars`` follows.
     """
-    sized = sized_rows(docs, *(c for c in docs.columns if c != "source"))
+    # Further columns travel in one struct, so that their names meet none of the mix's own.
+    sized = sized_rows(docs, "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("given"))
     runs = mix(sized, source_targets(sized)).groupBy("row", "pass").agg(F.array_sort(F.collect_list(F.struct("start", "words"))).alias("runs"), F.sum("words").alias("taken"))
     words = F.regexp_extract_all("text", F.lit(f"({WORD})"))
     parts = F.transform("runs", lambda r: F.array_join(F.slice(F.col("all"), (r["start"] + 1).cast("int"), r["words"].cast("int")), " "))
     taken = sized.join(runs, "row").withColumn("all", F.when(F.col("taken") < F.col("size"), words))
     text = F.when(F.col("all").isNull(), F.col("text")).otherwise(F.array_join(parts, " "))
-    return taken.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    made = taken.select(text.alias("text"), "given")
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return made.select(*(new.get(c, F.col("given")[c]).alias(c) for c in docs.columns))

@@ -119,7 +119,8 @@ def learn_chain(labelled: DataFrame, categories: Sequence[str], most: int = LABE
 
 
 def predict_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
-    """``docs`` with a chance for each category in place of ``text``; a null text counts as empty."""
+    """``docs`` with a chance for each category in place of ``text`` and of columns of these names; a null text counts as empty."""
+    docs = docs.drop(*chain.categories)
     others = [c for c in docs.columns if c != "text"]
     schema = docs.select(*others, *(F.lit(0.0).alias(c) for c in chain.categories)).schema
 

@@ -22,12 +22,19 @@ from cohortstats.sources.tables import read_table
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told; name the language where none is given."""
-    found = identify(docs, learn_profiles(docs, ~held_out(4, 2))).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    profiles = learn_profiles(docs, ~held_out(4, 2))
+    # Further columns travel in one struct, so that their names meet none of the prediction's own.
+    rows = docs.select("text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("given"))
+    found = identify(rows, profiles).where(F.col("lang_pred") != UNKNOWN)
+    new = {"text": F.col("text"), "lang": F.coalesce(F.col("given")["lang"], F.col("lang_pred"))}
+    return found.select(*(new.get(c, F.col("given")[c]).alias(c) for c in docs.columns))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the newest of equal documents, and one of rows that repeat its id and text."""
+    """Keep the newest of equal documents, and one of rows that repeat its id and text.
+
+    Rows without a ``doc_id`` stay, and so do all texts of an id that one group keeps.
+    """
     groups = stored(exact_groups(docs), "exact-groups").groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
     found = stored(groups, "exact-ids")
     left = docs.join(found.where(~F.col("kept")), "doc_id", "left_anti")
@@ -37,9 +44,12 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each near-duplicate group."""
-    dropped = near_groups(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """Keep the first document of each near-duplicate group.
+
+    Rows without a ``doc_id`` stay, and so do all texts of an id that comes first in one group.
+    """
+    first = near_groups(docs).groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("first"))
+    return docs.join(first.where(~F.col("first")), "doc_id", "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
