@@ -1,11 +1,11 @@
 """Ordinals and running counts that stay parallel inside one huge group.
 
 A plain ``row_number().over(Window.partitionBy(batch))`` sends a whole group to
-one task.  Here each group is cut into blocks of the order column
-(``order div block_size``); the window runs per (group, block), so a group of
-any size is spread over many tasks, and each block then adds the total of the
-blocks before it.  The block totals are a small table (one row per block),
-whose own window holds at most ``rows / block_size`` rows for the largest group.
+one task.  Here a group of more than ``block_size`` rows is cut into blocks of the
+order column (``order div block_size``); the window runs per (group, block), so a
+group of any size is spread over many tasks, and each block then adds the total
+of the blocks before it.  Only the groups that are cut need such totals, so all
+other rows are shuffled once.
 
 ``global_ordinal`` numbers all rows of a table as one run in the same way: the
 rows before a block are summed over ranges of the group column first, so that no
@@ -19,14 +19,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width of an order-value block.  A block never holds more rows than this, so
-# it bounds the rows one window task sorts for a single group.
+# Width of an order-value block, and the rows of a group that is not cut.  It
+# bounds the rows one window task sorts for a single group.
 DEFAULT_BLOCK_SIZE = 1 << 20
 
 _BLOCK = "_block"
 _HIT = "_hit"
 
 
+def _blocks(df: DataFrame, order: str, by: Sequence[str], width: int, how: str) -> DataFrame:
+    """``df`` with ``_block``, NULL in groups of at most ``width`` rows; with ``how`` inner only the others."""
+    rows = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
+    # Each of these groups holds over ``width`` rows, which bounds their number.
+    large = F.broadcast(rows.where(F.col("_rows") > width))
+    # Both joins need ``_rows``, so Spark makes the list once for the two.
+    block = F.when(F.col("_rows") > width, F.expr(f"(`{order}` - pmod(`{order}`, {width})) div {width}"))
+    return df.join(large, list(by), how).withColumn(_BLOCK, block).drop("_rows")
+
+
 def running_count(
     df: DataFrame,
     name: str,
@@ -44,22 +54,22 @@ def running_count(
     """
     by = list(by)
     width = int(block_size)
-    block = F.expr(f"(`{order}` - pmod(`{order}`, {width})) div {width}")
-    keyed = df.withColumn(_BLOCK, block).repartition(*by, _BLOCK)
-    if distinct:
-        keyed = keyed.dropDuplicates([*by, _BLOCK, order])
     hit = F.lit(True) if pred is None else F.coalesce(pred, F.lit(False))
-    keyed = keyed.withColumn(_HIT, hit)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return (rows.dropDuplicates([*by, _BLOCK, order]) if distinct else rows).withColumn(_HIT, hit)
+
+    keyed = counted(_blocks(df, order, by, width, "left").repartition(*by, _BLOCK))
 
     within = Window.partitionBy(*by, _BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = keyed.withColumn(name, F.count_if(F.col(_HIT)).over(within))
 
-    totals = keyed.groupBy(*by, _BLOCK).agg(F.count_if(F.col(_HIT)).alias("_n"))
+    totals = counted(_blocks(df, order, by, width, "inner")).groupBy(*by, _BLOCK).agg(F.count_if(F.col(_HIT)).alias("_n"))
     earlier = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, _BLOCK, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
 
-    joined = local.join(offsets, [*by, _BLOCK])
-    return joined.withColumn(name, (F.col(name) + F.col("_offset")).cast("long")).drop(
+    joined = local.join(offsets, [*by, _BLOCK], "left")
+    return joined.withColumn(name, (F.col(name) + F.coalesce("_offset", F.lit(0))).cast("long")).drop(
         _BLOCK, _HIT, "_offset"
     )
 

@@ -14,7 +14,7 @@ from cohortstats.streaming.jobs import (
     start_token_intake,
 )
 from cohortstats.streaming.quota import restore_payload, stream_first_n
-from cohortstats.streaming.sinks import read_appended, read_upserts, write_epoch
+from cohortstats.streaming.sinks import read_appended, read_upserts, write_epoch, write_upserts
 from cohortstats.streaming.sources import stream_files, stream_table
 
 __all__ = [
@@ -34,4 +34,5 @@ __all__ = [
     "stream_first_n",
     "stream_table",
     "write_epoch",
+    "write_upserts",
 ]

@@ -37,7 +37,7 @@ from cohortstats.plans import people as people_plan
 from cohortstats.plans import uploads as upload_plan
 from cohortstats.session import new_run_dir
 from cohortstats.streaming.quota import restore_payload, stream_first_n
-from cohortstats.streaming.sinks import read_appended, read_upserts, write_epoch
+from cohortstats.streaming.sinks import read_appended, read_upserts, write_epoch, write_upserts
 from cohortstats.streaming.sources import stream_table
 
 RECORD_KEY = ["batch_id", "seq"]
@@ -63,7 +63,7 @@ def _start_batches(
 
 
 def _start_upsert(stream: DataFrame, sink: str, checkpoint: str, name: str, **trigger) -> StreamingQuery:
-    return _start_batches(stream, lambda mb, epoch: write_epoch(mb, sink, epoch), checkpoint, "update", name, **trigger)
+    return _start_batches(stream, lambda mb, epoch: write_upserts(mb, sink, epoch, ["batch_id"]), checkpoint, "update", name, **trigger)
 
 
 def _distinct(stream: DataFrame, key=RECORD_KEY) -> DataFrame:
@@ -210,7 +210,7 @@ def _start_quota(
     firsts = stream_first_n(stream, n, payload, valid=valid)
 
     def handle(mb: DataFrame, epoch: int) -> None:
-        write_epoch(report(restore_payload(mb, types)), sink, epoch)
+        write_upserts(report(restore_payload(mb, types)), sink, epoch, ["batch_id"])
 
     return _start_batches(firsts, handle, checkpoint, "update", name, **trigger)
 

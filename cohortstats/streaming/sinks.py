@@ -6,8 +6,10 @@ earlier output instead of adding to it: the sinks stay exactly-once without a
 transactional table format.
 
 * Append sinks hold rows that never change; reading them is a plain read.
-* Upsert sinks hold the changed rows of each micro-batch; the current table is
-  the row of each key from its latest epoch.
+* Upsert sinks hold the changed rows of each micro-batch, and every
+  ``WHOLE_EVERY`` epochs the whole table.  The current table is the row of each
+  key from its latest epoch since then, so reading it costs the same however
+  many micro-batches there were.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 EPOCH = "epoch"
+WHOLE_EVERY = 20
 
 
 def write_epoch(df: DataFrame, path: str, epoch_id: int) -> None:
@@ -30,9 +33,23 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(EPOCH)
 
 
+def write_upserts(df: DataFrame, path: str, epoch_id: int, key: Sequence[str]) -> None:
+    """Write one micro-batch's changed rows, or the whole table where its turn has come."""
+    if epoch_id and epoch_id % WHOLE_EVERY == 0:
+        earlier = df.sparkSession.read.parquet(path).where(F.col(EPOCH).between(epoch_id - WHOLE_EVERY, epoch_id - 1))
+        df = _latest(earlier.unionByName(df.withColumn(EPOCH, F.lit(epoch_id))), key)
+    write_epoch(df, path, epoch_id)
+
+
 def read_upserts(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame:
-    """The current table of an upsert sink: per key, the row of the latest epoch."""
+    """The current table of an upsert sink."""
     raw = spark.read.parquet(path)
+    last = max((int(file.rsplit(f"/{EPOCH}=", 1)[1].split("/")[0]) for file in raw.inputFiles()), default=0)
+    return _latest(raw.where(F.col(EPOCH) >= last - last % WHOLE_EVERY), key)
+
+
+def _latest(raw: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key, the row of the latest epoch."""
     key = list(key)
     values = [c for c in raw.columns if c not in key and c != EPOCH]
     latest = raw.groupBy(*key).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("_row"))

@@ -145,3 +145,12 @@ def test_repartitioning_changes_no_result(spark):
     a = sorted(tuple(r) for r in with_slot(df.repartition(1), is_valid_code("code"), block_size=32).collect())
     b = sorted(tuple(r) for r in with_slot(df.repartition(9), is_valid_code("code"), block_size=32).collect())
     assert a == b
+
+
+def test_only_large_groups_are_shuffled_for_block_totals(spark):
+    df = spark.createDataFrame(_random_attempts(2), "batch_id long, seq long, code int")
+    plan = with_slot(df, is_valid_code("code"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 1
+    # Before the totals are shuffled, an inner join keeps the rows of large groups alone.
+    totals = plan[plan.index("REPARTITION_BY_COL") :]
+    assert "Inner, BuildRight" in totals[totals.index("partial_count(if") :]

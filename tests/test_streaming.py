@@ -24,6 +24,7 @@ from cohortstats.streaming import (
     start_token_intake,
     stream_files,
 )
+from cohortstats.streaming.sinks import WHOLE_EVERY, write_upserts
 from helpers import BALLOTS, GRADES, PEOPLE, UPLOADS, rows_of
 
 T0 = dt.datetime(2026, 3, 2, 9, 0)
@@ -217,3 +218,18 @@ def test_map_side_limit_passes_on_each_run_of_rows(monkeypatch):
     want = quota._smallest(frame, 10, ["batch_id"], "seq")
     key = ["batch_id", "seq"]
     assert got[key].sort_values(key).values.tolist() == want[key].sort_values(key).values.tolist()
+
+
+def test_reading_upserts_costs_the_same_after_many_epochs(spark, scratch):
+    want = {}
+    for epoch in range(2 * WHOLE_EVERY + 3):
+        changed = {epoch % 7: epoch, 100 + epoch: epoch}
+        want |= changed
+        df = spark.createDataFrame(list(changed.items()), "batch_id long, n long").coalesce(1)
+        for _ in range(2 if epoch == WHOLE_EVERY else 1):  # a replayed epoch changes nothing
+            write_upserts(df, scratch, epoch, ["batch_id"])
+    # Epochs before the last whole table are no longer needed.
+    spark.createDataFrame([(0, -1)], "batch_id long, n long").write.mode("overwrite").parquet(f"{scratch}/epoch=3")
+    now = read_upserts(spark, scratch, ["batch_id"])
+    assert {r.batch_id: r.n for r in now.collect()} == want
+    assert spark.read.parquet(f"{scratch}/epoch={2 * WHOLE_EVERY}").count() == 7 + 2 * WHOLE_EVERY + 1
