@@ -32,8 +32,8 @@ def stream_table(
     """Table ``name`` of the folder ``root`` as a stream.
 
     The schema is taken from the table's Parquet footer; new files that land
-    in ``root`` under the same name pattern (``<name>*.parquet``) are picked
-    up as they arrive.
+    in ``root`` as ``<name>-*.parquet`` are picked up as they arrive.  Other
+    tables whose names begin alike, such as ``<name>_receipts``, are not read.
     """
     schema = spark.read.parquet(table_path(root, name)).schema
-    return stream_files(spark, root, schema, f"{name}*.parquet", max_files_per_trigger)
+    return stream_files(spark, root, schema, f"{{{name},{name}-*}}.parquet", max_files_per_trigger)

@@ -25,6 +25,7 @@ from cohortstats.streaming import (
     stream_files,
 )
 from cohortstats.streaming.sinks import WHOLE_EVERY, write_upserts
+from cohortstats.streaming.sources import stream_table
 from helpers import BALLOTS, GRADES, PEOPLE, UPLOADS, rows_of
 
 T0 = dt.datetime(2026, 3, 2, 9, 0)
@@ -233,3 +234,15 @@ def test_reading_upserts_costs_the_same_after_many_epochs(spark, scratch):
     now = read_upserts(spark, scratch, ["batch_id"])
     assert {r.batch_id: r.n for r in now.collect()} == want
     assert spark.read.parquet(f"{scratch}/epoch={2 * WHOLE_EVERY}").count() == 7 + 2 * WHOLE_EVERY + 1
+
+
+def test_a_streamed_table_leaves_out_tables_whose_names_begin_alike(spark, scratch):
+    feed = Feed(spark, f"{scratch}/in", BALLOTS, "ballots")
+    for _ in range(3):
+        feed.deliver(_ballots([feed.n + 1]))
+    os.rename(f"{scratch}/in/ballots-0000.parquet", f"{scratch}/in/ballots.parquet")
+    os.rename(f"{scratch}/in/ballots-0002.parquet", f"{scratch}/in/ballots_receipts.parquet")
+    seen = []
+    query = stream_table(spark, f"{scratch}/in", "ballots").writeStream.foreachBatch(lambda mb, _: seen.extend(r.code for r in mb.collect()))
+    _run(query.option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start())
+    assert sorted(seen) == [1, 2]
