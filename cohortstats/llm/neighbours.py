@@ -7,6 +7,10 @@ compared with one another, and each learns of those that are nearer than what
 it lists.  A query walks the graph greedily from its own node: all queries take
 each step together, in one join.
 
+The larger the table, the more nodes a query must keep on its way to find its
+nearest ones.  So some queries are also compared with all vectors, and the walks
+go on with more nodes until they find what that comparison finds.
+
 Equal vectors are one node, so a vector that fills a third of the table costs no
 more than another.
 """
@@ -14,10 +18,12 @@ more than another.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cohortstats.llm.stored import stored
@@ -28,7 +34,10 @@ PIVOTS, PER_PIVOT = 4096, 128  # most pivots, and vectors for each pivot up to t
 NEAR_PIVOTS, BLOCK = 6, 2048  # pivots in whose blocks a vector is, and vectors in a block at most, about
 ROUNDS = 2
 OFFERS = 8  # of the vectors compared at a node, those that each one learns of
-BEAM = 100  # nodes that a query keeps while it walks
+BEAM = 100  # nodes that a query keeps while it walks, at first
+RECALL = 0.95  # share of the true neighbours that the walks must find
+TRIED = 200  # queries by which that share is measured
+COMPARED = 4096  # queries that are compared with all vectors at a time
 
 LINK = "node long, other long, apart double"
 
@@ -159,10 +168,8 @@ def neighbour_graph(nodes: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     return graph
 
 
-def _walk(nodes: DataFrame, graph: DataFrame, queries: DataFrame, beam: int) -> DataFrame:
-    """``query``, ``node`` and ``apart`` for the nodes nearest to each query that the graph leads to."""
-    kept = queries.select("query", "vector", F.col("node"), F.lit(0.0).alias("apart"), F.lit(False).alias("seen"))
-    kept = stored(kept, "walk")
+def _walk(nodes: DataFrame, graph: DataFrame, kept: DataFrame, beam: int) -> DataFrame:
+    """Lead each query on from the nodes in ``kept`` (``query``, ``vector``, ``node``, ``apart``, ``seen``) to the nearest that the graph leads to."""
     best = Window.partitionBy("query").orderBy("apart", "node")
     while kept.where(~F.col("seen")).limit(1).count():
         next_ = kept.where(~F.col("seen")).join(graph, "node").select("query", "vector", F.explode("near.other").alias("node")).distinct()
@@ -170,7 +177,64 @@ def _walk(nodes: DataFrame, graph: DataFrame, queries: DataFrame, beam: int) ->
         new = new.select("query", "vector", "node", distance(F.col("vector"), F.col("there")).alias("apart"), F.lit(False).alias("seen"))
         both = kept.withColumn("seen", F.lit(True)).union(new)
         kept = stored(both.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= beam).drop("nth"), "walk")
-    return kept.select("query", "node", "apart")
+    return kept
+
+
+def _compare(nodes: DataFrame, asked: list[Row], k: int) -> DataFrame:
+    """``query``, ``node`` and ``apart`` for the ``k`` nodes nearest to each of ``asked`` (``query``, ``vector``), from a comparison with all."""
+    ids, wanted = np.array([r.query for r in asked], dtype="i8"), np.array([r.vector for r in asked], dtype="f8")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        near, found = np.empty((len(ids), 0)), np.empty((len(ids), 0), dtype="i8")
+        for batch in batches:
+            for start in range(0, batch.num_rows, BLOCK):
+                block = batch.slice(start, BLOCK)
+                there = _matrix(block.column("vector")).astype("f8")
+                apart = (wanted**2).sum(axis=1)[:, None] + (there**2).sum(axis=1) - 2 * wanted @ there.T
+                near = np.hstack([near, np.maximum(apart, 0)])
+                found = np.hstack([found, np.broadcast_to(block.column("node").to_numpy(), apart.shape)])
+                if near.shape[1] > k:
+                    best = np.argpartition(near, k - 1, axis=1)[:, :k]
+                    near, found = np.take_along_axis(near, best, 1), np.take_along_axis(found, best, 1)
+        yield from _links([(np.repeat(ids, near.shape[1]), found.ravel(), np.sqrt(near).ravel())])
+
+    best = Window.partitionBy("node").orderBy("apart", "other")
+    found = nodes.select("node", "vector").mapInArrow(compare, LINK).withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k)
+    return found.select(F.col("node").alias("query"), F.col("other").alias("node"), "apart")
+
+
+def _recall(found: DataFrame, true: DataFrame) -> float:
+    """The share of ``true`` that is in ``found``."""
+    hits, total = true.join(found.select("query", "node", F.lit(1).alias("hit")), ["query", "node"], "left").agg(F.count("hit"), F.count(F.lit(1))).first()
+    return hits / total if total else 1.0
+
+
+def _search(nodes: DataFrame, graph: DataFrame, asked: DataFrame, k: int, beam: int) -> DataFrame:
+    """``query``, ``node`` and ``apart`` for at least the ``k`` nodes nearest to each of ``asked`` (``query``, ``vector``, ``node``).
+
+    The beam doubles until the walks find ``RECALL`` of the true neighbours.
+    Where a walk would meet about as many nodes as there are, all are compared.
+    """
+    some = asked.orderBy(F.xxhash64("query")).limit(TRIED).select("query", "vector").collect()
+    if not some:
+        return asked.select("query", "node", F.lit(0.0).alias("apart"))
+    # Each query finds its own node too, which shows nothing.
+    true = stored(_compare(nodes, some, k).join(asked.select("query", "node"), ["query", "node"], "left_anti"), "true")
+    total = nodes.count()
+    kept = stored(asked.select("query", "vector", "node", F.lit(0.0).alias("apart"), F.lit(False).alias("seen")), "walk")
+    while True:
+        kept = _walk(nodes, graph, kept, beam)
+        if _recall(kept.withColumn("nth", F.row_number().over(Window.partitionBy("query").orderBy("apart", "node"))).where(F.col("nth") <= k), true) >= RECALL:
+            return kept.select("query", "node", "apart")
+        beam *= 2
+        if beam * DEGREE > total:
+            break
+        kept = kept.withColumn("seen", F.lit(False))  # what a narrower beam dropped is found again from here
+    parts, rows = [], asked.select("query", "vector").toLocalIterator()
+    while some := list(islice(rows, COMPARED)):
+        parts.append(stored(_compare(nodes, some, k).select("query", "node"), "compared"))
+    near = reduce(DataFrame.union, parts).join(asked.select("query", "vector"), "query").join(nodes.select("node", F.col("vector").alias("there")), "node")
+    return near.select("query", "node", distance(F.col("vector"), F.col("there")).alias("apart"))
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 10, beam: int = BEAM) -> DataFrame:
@@ -190,7 +254,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, beam: int = BEAM)
     graph = neighbour_graph(nodes)
 
     asked = stored(rows.where("asks").select(F.col("vec_id").alias("query"), "vector").distinct().join(nodes, "vector"), "queries")
-    found = _walk(nodes, graph, asked, max(beam, k + 1))
+    found = _search(nodes, graph, asked, k + 1, max(beam, k + 1))
     named = members.join(nodes, "vector").select("node", "vec_id")
     near = found.join(named, "node").where("vec_id <> query")
     rank = F.row_number().over(Window.partitionBy("query").orderBy("apart", "vec_id"))
