@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortstats.llm.exact_dedup import exact_groups
 from cohortstats.llm.jobs import piece_audit
-from cohortstats.llm.language import UNKNOWN, held_out, identify, learn_profiles
+from cohortstats.llm.language import held_out, identify, learn_profiles
 from cohortstats.llm.mixing import mixed_documents
 from cohortstats.llm.packing import pack
 from cohortstats.llm.simhash import near_groups
@@ -21,11 +21,11 @@ from cohortstats.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told; name the language where none is given."""
+    """Drop documents without a letter; name the language where none is given, ``und`` where there was none to learn from."""
     profiles = learn_profiles(docs, ~held_out(4, 2))
     # Further columns travel in one struct, so that their names meet none of the prediction's own.
     rows = docs.select("text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("given"))
-    found = identify(rows, profiles).where(F.col("lang_pred") != UNKNOWN)
+    found = identify(rows.where(F.col("text").rlike(r"\p{L}")), profiles)
     new = {"text": F.col("text"), "lang": F.coalesce(F.col("given")["lang"], F.col("lang_pred"))}
     return found.select(*(new.get(c, F.col("given")[c]).alias(c) for c in docs.columns))
 

@@ -37,6 +37,13 @@ def test_texts_without_a_language_go(spark, docs):
     assert _ids(kept) == _ids(docs.where("doc_id IS NULL OR doc_id NOT IN (50, 51, 52)"))
 
 
+def test_texts_stay_where_no_language_is_given(spark, docs):
+    unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = pipeline.known_language(spark, unnamed, "")
+    assert _ids(kept) == _ids(docs.where("doc_id IS NULL OR doc_id NOT IN (50, 51, 52)"))
+    assert {r.lang for r in kept.collect()} == {"und"}
+
+
 def test_one_of_equal_texts_stays(spark, docs):
     kept = pipeline.without_copies(spark, docs, "")
     want = [i for i in range(30) if i != 3] + [40, 41, 42, 51, 52, None]
