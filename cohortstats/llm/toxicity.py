@@ -10,8 +10,9 @@ from chances as good as those of new texts.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,11 @@ from cohortstats.llm.stored import stored
 from cohortstats.llm.tokens import chunks
 
 LABELLED = 20_000  # labelled documents that the chain is learned from, at most
-WORDS = 96  # words and beginnings that the models see
+WORDS = 512  # words and beginnings that the models see, no two for the same documents
 BEGINNINGS = (4, 5, 6, 7, 8)  # their lengths in bytes
 RARE = 4  # documents that a word must be in
 FOLDS = 5
+RIDGE = 1 / 6  # a word stands for up to six forms that mark the same documents
 
 _LETTERS = bytes(c if chr(c).isalpha() and c < 128 or c >= 128 else 32 for c in range(256))
 
@@ -37,6 +39,20 @@ def word_set(text: bytes | None) -> set[bytes]:
     return words.union(*({w[:n] + b"-" for w in words if len(w) > n} for n in BEGINNINGS))
 
 
+def without_repeats(counted: Iterable[tuple[bytes, int]]) -> Iterator[bytes]:
+    """The words of ``counted`` (word, documents) without those in the same documents as a beginning of theirs that came before.
+
+    A beginning is in all documents of its words, so equal numbers mean the same documents.
+    """
+    begun = set()
+    for word, docs in counted:
+        stem = word.rstrip(b"-")
+        if not any((stem[:n], docs) in begun for n in BEGINNINGS if n < len(stem)):
+            if word != stem:
+                begun.add((stem, docs))
+            yield word
+
+
 @dataclass
 class Chain:
     categories: list[str]
@@ -61,11 +77,11 @@ def fit_chain(chain: Chain, table: np.ndarray, labels: np.ndarray, folds: int =
     """Give ``chain`` its weights; row i is in fold i modulo ``folds``."""
     fold = np.arange(len(table)) % folds
     for k in range(len(chain.categories)):
-        unseen = np.zeros(len(table))
+        unseen, whole = np.zeros(len(table)), logistic(table, labels[:, k], RIDGE)
         for f in range(folds):
-            weights = logistic(table[fold != f], labels[fold != f, k])
+            weights = logistic(table[fold != f], labels[fold != f, k], RIDGE, start=whole)
             unseen[fold == f] = sigmoid(table[fold == f] @ weights)
-        chain.weights.append(logistic(table, labels[:, k]))
+        chain.weights.append(whole)
         table = np.column_stack([table, unseen])
     return chain
 
@@ -75,7 +91,8 @@ def learn_chain(labelled: DataFrame, categories: Sequence[str], most: int = LABE
 
     Rows with a null label are left out; of the others the first ``most`` by the
     hash of ``doc_id`` are used.  The words are those whose presence deviates most
-    from independence of a category, by the chi-squared measure.
+    from independence of a category, by the chi-squared measure; one stands for all
+    forms that are in the same documents, so that rarer languages find room too.
     """
     categories = list(categories)
     sample = labelled.select("doc_id", F.col("text").cast("binary").alias("text"), *(F.col(c).cast("int").alias(c) for c in categories)).dropna(subset=categories)
@@ -103,19 +120,22 @@ def learn_chain(labelled: DataFrame, categories: Sequence[str], most: int = LABE
         return F.when(expected > 0, F.pow(F.col(category) - expected, 2.0) / expected / (1 - F.col("docs") / (n + 1))).otherwise(0.0)
 
     most_telling = sum((surprise(c, p) for c, p in zip(categories, positive)), F.lit(0.0))
-    chosen = [bytes(r.word) for r in counted.where(F.col("docs") >= RARE).orderBy(most_telling.desc(), "word").limit(words).collect()]
+    forms = len(BEGINNINGS) + 1  # of a word, at most, that can be in the same documents
+    telling = counted.where(F.col("docs") >= RARE).orderBy(most_telling.desc(), "word").select("word", "docs").limit(words * forms).collect()
+    chosen = list(islice(without_repeats((bytes(r.word), r.docs) for r in telling), words))
     chain = Chain(categories, chosen, [])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = chain.table(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(table.tolist(), pa.list_(pa.float64())), *(batch.column(c) for c in categories)], ["doc_id", "table", *categories])
+            bits = np.packbits(chain.table(batch.column("text").to_pylist()).astype(bool), axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([b.tobytes() for b in bits], pa.binary()), *(batch.column(c) for c in categories)], ["doc_id", "table", *categories])
 
-    schema = "doc_id long, table array<double>, " + ", ".join(f"`{c}` int" for c in categories)
+    schema = "doc_id long, table binary, " + ", ".join(f"`{c}` int" for c in categories)
     known = sorted(sample.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *categories).mapInArrow(rows, schema).collect(), key=lambda r: (r[0] is None, r[0] or 0, r[1]))
     if not known:
         return Chain(categories, [], [np.array([-35.0, *[0.0] * k]) for k in range(len(categories))])
-    return fit_chain(chain, np.array([r.table for r in known]), np.array([r[2:] for r in known], dtype=float))
+    bits = np.frombuffer(b"".join(bytes(r.table) for r in known), np.uint8).reshape(len(known), -1)
+    return fit_chain(chain, np.unpackbits(bits, axis=1, count=len(chosen) + 1).astype(float), np.array([r[2:] for r in known], dtype=float))
 
 
 def predict_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
