@@ -1,4 +1,4 @@
-"""DataFrame operators: repeat removal, first-N quotas, ordinals, tallies,
+"""DataFrame operators: repeat removal, first-N quotas, ordinals,
 ordered concatenation, integer series and report-line rendering."""
 
 from cohortstats.operators.concat import ordered_concat
@@ -7,11 +7,8 @@ from cohortstats.operators.ordinal import global_ordinal, running_count, with_or
 from cohortstats.operators.quota import first_n
 from cohortstats.operators.records import distinct_records, split_valid
 from cohortstats.operators.series import int_range, series_expand
-from cohortstats.operators.tallies import band_counts, code_tally, tally_share
 
 __all__ = [
-    "band_counts",
-    "code_tally",
     "distinct_records",
     "first_n",
     "global_ordinal",
@@ -21,7 +18,6 @@ __all__ = [
     "running_count",
     "series_expand",
     "split_valid",
-    "tally_share",
     "with_ordinal",
     "with_slot",
 ]

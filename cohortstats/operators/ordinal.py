@@ -130,13 +130,17 @@ def global_ordinal(
     """Number every row of the table from 1 by ``order`` as one run.
 
     ``order`` holds a group column and an order column, both whole numbers, and
-    must be unique per row once repeats are removed.  A row's number is its place
-    in its block of the order column plus the rows of all blocks before.  Blocks
-    follow from the values alone, so the two sides of the join always agree.
+    must be unique per row once repeats are removed; rows without one of them are left
+    out.  A row's number is its place in its block of the order column plus the rows of
+    all blocks before.  Blocks follow from the values alone, so the two sides of the
+    join always agree.
     """
     group, seq = order
     width = int(block_size)
-    keyed = df.withColumn(_BLOCK, F.expr(f"(`{seq}` - pmod(`{seq}`, {width})) div {width}")).repartition(group, _BLOCK)
+    # The join would drop rows with nulls on one side only.  Without them from the
+    # start both sides are alike, so Spark shuffles the table once for the two.
+    keyed = df.withColumn(_BLOCK, F.expr(f"(`{seq}` - pmod(`{seq}`, {width})) div {width}")).where(F.col(group).isNotNull() & F.col(_BLOCK).isNotNull())
+    keyed = keyed.repartition(group, _BLOCK)
     if distinct:
         keyed = keyed.dropDuplicates([group, _BLOCK, seq])
     placed = keyed.withColumn(name, F.row_number().over(Window.partitionBy(group, _BLOCK).orderBy(seq)))

@@ -1,6 +1,6 @@
 """Structured Streaming forms of the jobs: classification on arrival, running
 summaries and tallies, reject routing, upload intake, and first-N quota reports
-kept in bounded per-key state."""
+over each group's first records."""
 
 from cohortstats.streaming.jobs import (
     start_band_counts,
@@ -13,14 +13,14 @@ from cohortstats.streaming.jobs import (
     start_summary,
     start_token_intake,
 )
-from cohortstats.streaming.quota import restore_payload, stream_first_n
+from cohortstats.streaming.quota import changed_firsts
 from cohortstats.streaming.sinks import read_appended, read_upserts, write_epoch, write_upserts
 from cohortstats.streaming.sources import stream_files, stream_table
 
 __all__ = [
+    "changed_firsts",
     "read_appended",
     "read_upserts",
-    "restore_payload",
     "start_band_counts",
     "start_classify",
     "start_election_running",
@@ -31,7 +31,6 @@ __all__ = [
     "start_summary",
     "start_token_intake",
     "stream_files",
-    "stream_first_n",
     "stream_table",
     "write_epoch",
     "write_upserts",

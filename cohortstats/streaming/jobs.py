@@ -36,8 +36,8 @@ from cohortstats.plans import grades as grade_plan
 from cohortstats.plans import people as people_plan
 from cohortstats.plans import uploads as upload_plan
 from cohortstats.session import new_run_dir
-from cohortstats.streaming.quota import restore_payload, stream_first_n
-from cohortstats.streaming.sinks import read_appended, read_upserts, write_epoch, write_upserts
+from cohortstats.streaming.quota import changed_firsts
+from cohortstats.streaming.sinks import read_appended, read_upserts, upserts_before, write_epoch, write_upserts
 from cohortstats.streaming.sources import stream_table
 
 RECORD_KEY = ["batch_id", "seq"]
@@ -206,13 +206,20 @@ def _start_quota(
     valid=None,
     **trigger,
 ) -> StreamingQuery:
-    types = {f.name: f.dataType for f in stream.schema.fields if f.name in payload}
-    firsts = stream_first_n(stream, n, payload, valid=valid)
+    """Report the groups whose first ``n`` records change; the records are kept in the checkpoint folder."""
+    store = f"{checkpoint.rstrip('/')}/first-records"
 
     def handle(mb: DataFrame, epoch: int) -> None:
-        write_upserts(report(restore_payload(mb, types)), sink, epoch, ["batch_id"])
+        kept = upserts_before(mb.sparkSession, store, ["batch_id"], epoch)
+        changed = changed_firsts(mb, kept, n, payload, valid=valid).persist()
+        try:
+            write_upserts(changed, store, epoch, ["batch_id"])
+            full = changed.where(F.size("firsts") == n).select("batch_id", F.inline("firsts"))
+            write_upserts(report(full), sink, epoch, ["batch_id"])
+        finally:
+            changed.unpersist()
 
-    return _start_batches(firsts, handle, checkpoint, "update", name, **trigger)
+    return _start_batches(stream, handle, checkpoint, "append", name, **trigger)
 
 
 def start_quota_tally(ballots: DataFrame, sink: str, checkpoint: str, n: int = ballot_plan.BALLOT_QUOTA, **trigger):

@@ -1,134 +1,49 @@
 """First-N quotas on a stream.
 
-Spark has no ranking window on a stream, so the n smallest order values per
-key are kept in per-key state with ``applyInPandasWithState``.  Two steps:
-
-1. ``mapInPandas`` keeps, within each input partition, only the n smallest
-   order values of every key.  It is stateless, so it runs before the shuffle
-   and acts as a map-side combine: a key holding a third of a micro-batch still
-   sends at most n rows per partition to the stateful step.
-2. The stateful step merges those candidates with the key's state (at most n
-   rows), drops repeated order values, and keeps the n smallest.  When the kept
-   set changes and is full, it emits the n rows; a late row with a smaller
-   order value therefore emits the key again, and a row with a larger one
-   leaves a full key unchanged.
-
-State per key is bounded by n rows, but a key's state is kept for good, since
-a late row may still belong in its first n.  Payload fields travel as text
-inside the operator so that NULL and NaN stay apart (pandas would merge
-them); ``restore_payload`` casts them back.
+Spark has no ranking window on a stream, so each micro-batch goes through the
+batch form of the quota (``first_n``) together with the rows that its groups
+hold already.  Those are kept in a table next to the checkpoint: one row per
+group with its first n records so far.  A group whose first n did not change is
+neither stored nor reported again, so records beyond a full quota cost nothing
+further, and a late record with a smaller order value reports its group anew.
+
+All work stays in the JVM.  A micro-batch sends at most n rows per task and group
+to the shuffle, however large the group is, and reads the kept table once.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-_STATE = StructType([StructField("rows", StringType())])
-
-
-def _smallest(pdf: pd.DataFrame, n: int, by: list[str], order: str) -> pd.DataFrame:
-    """Per key, the rows of the n smallest distinct order values."""
-    pdf = pdf.drop_duplicates(subset=[*by, order])
-    return pdf.sort_values([*by, order], kind="stable").groupby(by, sort=False, dropna=False).head(n)
-
-
-# Rows that the map-side limit looks at together, at the least; they bound a task's memory.
-COMPACT_ROWS = 1 << 18
-
-
-def _partial(n: int, by: list[str], order: str):
-    def run(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # The state function takes the first n of all that arrives, so each run
-        # of rows can pass on its own first n at once and be forgotten.
-        parts: list[pd.DataFrame] = []
-        buffered = 0
-        for chunk in chunks:
-            parts.append(chunk)
-            buffered += len(chunk)
-            if buffered >= COMPACT_ROWS:
-                yield _smallest(pd.concat(parts, ignore_index=True), n, by, order)
-                parts, buffered = [], 0
-        if buffered:
-            yield _smallest(pd.concat(parts, ignore_index=True), n, by, order)
 
-    return run
+from cohortstats.operators import first_n
 
 
-def _text(v):
-    return None if v is None or v is pd.NA else str(v)
-
-
-def _stateful(n: int, by: list[str], order: str, payload: list[str]):
-    columns = [order, *payload]
-
-    def run(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        # A key holds at most n rows plus one small chunk, so plain lists beat
-        # pandas here: the function runs once per key of every micro-batch.
-        kept: dict[int, list] = {}
-        if state.exists:
-            for row in json.loads(state.get[0]):
-                kept[int(row[0])] = row
-        old = sorted(kept)
-        for chunk in chunks:
-            cols = [chunk[order].tolist(), *[chunk[c].tolist() for c in payload]]
-            for row in zip(*cols):
-                o = int(row[0])
-                if o not in kept:
-                    kept[o] = [o, *[_text(v) for v in row[1:]]]
-            if len(kept) > n:
-                kept = {o: kept[o] for o in sorted(kept)[:n]}
-        new = sorted(kept)
-        if new == old:
-            return
-        rows = [kept[o] for o in new]
-        state.update((json.dumps(rows),))
-        if len(new) == n:
-            # Column lists build a frame about three times faster than rows.
-            out = {name: [key[i]] * n for i, name in enumerate(by)}
-            out.update(zip(columns, (list(c) for c in zip(*rows))))
-            yield pd.DataFrame(out)
-
-    return run
-
-
-def stream_first_n(
-    sdf: DataFrame,
+def changed_firsts(
+    arrived: DataFrame,
+    kept: DataFrame | None,
     n: int,
     payload: Sequence[str],
     order: str = "seq",
     by: Sequence[str] = ("batch_id",),
     valid: Column | None = None,
 ) -> DataFrame:
-    """Streaming rows ``(by..., order, payload...)`` of every key whose first ``n`` changed.
+    """The groups whose first ``n`` records change with ``arrived``, as ``by`` and ``firsts``.
 
-    ``valid`` (NULL-safe) is applied first, so failing rows never take a place.
-    Rows repeating an order value count once.  Payload columns come out as
-    text; pass the result through ``restore_payload``.  Use update output mode.
+    ``kept`` is what this function returned for the records before, the latest row of
+    each group, or None.  ``firsts`` is an array in the order of ``order`` and shorter
+    than ``n`` while the quota is not met.  ``valid`` (NULL-safe) is applied first, so
+    failing records never take a place; a record whose order value is known adds nothing.
     """
-    by, payload = list(by), list(payload)
-    rows = sdf if valid is None else sdf.where(valid)
-    types = {f.name: f.dataType for f in sdf.schema.fields}
-    text = rows.select(
-        *[F.col(c) for c in by], F.col(order).cast("long").alias(order), *[F.col(c).cast("string").alias(c) for c in payload]
-    )
-    schema = StructType(
-        [StructField(c, types[c]) for c in by]
-        + [StructField(order, LongType())]
-        + [StructField(c, StringType()) for c in payload]
-    )
-    partial = text.mapInPandas(_partial(n, by, order), schema)
-    return partial.groupBy(*by).applyInPandasWithState(
-        _stateful(n, by, order, payload), schema, _STATE, "update", GroupStateTimeout.NoTimeout
-    )
-
-
-def restore_payload(df: DataFrame, types: dict) -> DataFrame:
-    """Cast payload text columns back to their types (``{name: DataType}``)."""
-    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
+    rows = first_n(arrived, n, order=order, by=by, valid=valid)
+    new = rows.groupBy(*by).agg(F.array_sort(F.collect_list(F.struct(order, *payload))).alias("firsts"))
+    if kept is None:
+        return new
+    both = new.join(kept.withColumnRenamed("firsts", "_kept"), list(by), "left")
+    before = F.coalesce(F.col("_kept"), F.slice("firsts", 1, 0))
+    known = F.transform(before, lambda r: r[order])
+    fresh = F.filter("firsts", lambda r: ~F.array_contains(known, r[order]))
+    firsts = F.slice(F.array_sort(F.concat(before, fresh)), 1, n)
+    return both.select(*by, firsts.alias("firsts"), known.alias("_known")).where(F.transform("firsts", lambda r: r[order]) != F.col("_known")).drop("_known")

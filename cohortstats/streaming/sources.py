@@ -31,9 +31,10 @@ def stream_table(
 ) -> DataFrame:
     """Table ``name`` of the folder ``root`` as a stream.
 
-    The schema is taken from the table's Parquet footer; new files that land
-    in ``root`` as ``<name>-*.parquet`` are picked up as they arrive.  Other
-    tables whose names begin alike, such as ``<name>_receipts``, are not read.
+    ``<name>.parquet`` may be one file or a folder of part files; part files added
+    to the folder, and new files or folders ``<name>-*.parquet`` in ``root``, are
+    picked up as they arrive.  Other tables whose names begin alike, such as
+    ``<name>_receipts``, are not read.  The schema is taken from the table.
     """
     schema = spark.read.parquet(table_path(root, name)).schema
-    return stream_files(spark, root, schema, f"{{{name},{name}-*}}.parquet", max_files_per_trigger)
+    return stream_files(spark, f"{root.rstrip('/')}/{{{name},{name}-*}}.parquet", schema, max_files_per_trigger=max_files_per_trigger)

@@ -94,6 +94,15 @@ def test_global_ordinal_numbers_every_row_once(spark, reuse):
     assert got == {key: i + 1 for i, key in enumerate(sorted(set(rows)))}
 
 
+def test_global_ordinal_shuffles_the_table_once(spark, sf0001):
+    numbered = global_ordinal(spark.read.parquet(f"{sf0001}/people.parquet").select("batch_id", "seq"))
+    numbered.collect()
+    plan = numbered._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
+    assert len([line for line in shuffles if "ReusedExchange" not in line]) == 1
+    assert plan.count("FileScan") == 1
+
+
 def test_ordered_concat_keeps_an_empty_text_in_a_block_of_its_own(spark):
     df = spark.createDataFrame([(1, 1, "a"), (1, 9, ""), (1, 17, None)], "batch_id long, seq long, code string")
     assert ordered_concat(df, "code", "codes", block_size=8).first().codes == "a, "

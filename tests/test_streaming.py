@@ -6,11 +6,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from cohortstats.plans import ballots as ballot_plan
 from cohortstats.plans import grades as grade_plan
 from cohortstats.plans import people as people_plan
 from cohortstats.plans import uploads as upload_plan
 from cohortstats.streaming import (
+    changed_firsts,
+    jobs,
     read_appended,
     read_upserts,
     start_band_counts,
@@ -199,26 +203,71 @@ def test_repeats_are_dropped_and_a_row_three_days_late_counts(spark, scratch):
     assert counts == {1: 6, 2: 2}
 
 
-def test_map_side_limit_passes_on_each_run_of_rows(monkeypatch):
-    import random
+def test_first_records_change_only_with_smaller_order_values(spark):
+    schema = "batch_id long, seq long, weight double"
+    nan = float("nan")
+    first = changed_firsts(spark.createDataFrame([(1, 5, nan), (1, 5, nan), (1, 7, None), (2, 1, 1.0), (3, 9, 2.0)], schema), None, 2, ["weight"])
+    kept = {r.batch_id: [x.seq for x in r.firsts] for r in first.collect()}
+    assert kept == {1: [5, 7], 2: [1], 3: [9]}
+    # A repeat, a record beyond the quota, one that completes it, one that comes before, and a new group.
+    later = spark.createDataFrame([(1, 7, None), (1, 8, 0.0), (2, 3, None), (3, 4, 1.0), (3, 2, nan), (4, 1, 1.0)], schema)
+    changed = changed_firsts(later, first, 2, ["weight"])
+    assert {r.batch_id: [x.seq for x in r.firsts] for r in changed.collect()} == {2: [1, 3], 3: [2, 4], 4: [1]}
+
 
-    import pandas as pd
-
-    from cohortstats.streaming import quota
-
-    rnd = random.Random(3)
-    # One busy key with most rows, many small keys, and repeated order values.
-    rows = [(0 if rnd.random() < 0.4 else rnd.randrange(1, 60), rnd.randrange(1, 400), str(rnd.randrange(7))) for _ in range(3000)]
-    rows += rows[:200]
-    frame = pd.DataFrame(rows, columns=["batch_id", "seq", "code"])
-    monkeypatch.setattr(quota, "COMPACT_ROWS", 100)
-    chunks = [frame.iloc[i : i + 37] for i in range(0, len(frame), 37)]
-    runs = list(quota._partial(10, ["batch_id"], "seq")(iter(chunks)))
-    assert all(run.groupby("batch_id").size().max() <= 10 for run in runs)
-    got = quota._smallest(pd.concat(runs), 10, ["batch_id"], "seq")
-    want = quota._smallest(frame, 10, ["batch_id"], "seq")
-    key = ["batch_id", "seq"]
-    assert got[key].sort_values(key).values.tolist() == want[key].sort_values(key).values.tolist()
+def test_a_replayed_micro_batch_reads_the_first_records_before_it(spark, scratch):
+    feed = Feed(spark, f"{scratch}/in", BALLOTS, "ballots")
+    sink, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
+    rows = _ballots(CODES)
+    for chunk in (rows[:6], rows[6:]):
+        feed.deliver(chunk)
+        _run(start_quota_tally(feed.stream(), sink, ckpt))
+    want = rows_of(read_upserts(spark, sink, ["batch_id"]))
+    # As if the job had died in its last micro-batch: the commit is missing, the written tables are there.
+    for name in ("1", ".1.crc"):
+        os.rename(f"{ckpt}/commits/{name}", f"{scratch}/{name}")
+    _run(start_quota_tally(feed.stream(), sink, ckpt))
+    assert len(want) == 1
+    assert rows_of(read_upserts(spark, sink, ["batch_id"])) == want
+
+
+def test_readers_leave_out_an_epoch_that_is_still_being_written(spark, scratch):
+    for epoch in range(WHOLE_EVERY + 1):
+        write_upserts(spark.createDataFrame([(epoch, epoch)], "batch_id long, n long").coalesce(1), scratch, epoch, ["batch_id"])
+    os.rename(f"{scratch}/epoch={WHOLE_EVERY}/_SUCCESS", f"{scratch}/mark")
+    assert read_upserts(spark, scratch, ["batch_id"]).count() == WHOLE_EVERY
+    os.rename(f"{scratch}/mark", f"{scratch}/epoch={WHOLE_EVERY}/_SUCCESS")
+    assert read_upserts(spark, scratch, ["batch_id"]).count() == WHOLE_EVERY + 1
+
+
+STREAM_JOBS = {
+    jobs.stream_classify: grade_plan.classify_students,
+    jobs.stream_summary: lambda spark, root: people_plan.people_measures(spark, root).select("batch_id", "n_records", "n_over_50", "mean_height_10_20", "pct_under_40kg"),
+    jobs.stream_quota_tally: ballot_plan.election_report,
+    jobs.stream_population_quota: people_plan.population_report,
+    jobs.stream_grade_quota: grade_plan.grade_report,
+    jobs.stream_token_intake: upload_plan.text_people_intake,
+    jobs.stream_reject_invalid: ballot_plan.rejected_attempts,
+    jobs.stream_election_running: ballot_plan.election_summary_full,
+    jobs.stream_band_counts: grade_plan.class_band_counts,
+}
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, sf0001, tmp_path_factory):
+    """The tables as Spark writes them: folders of part files."""
+    root = str(tmp_path_factory.mktemp("folders"))
+    for name in ("people", "grades", "ballots", "token_text"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS, ids=lambda job: job.__name__)
+def test_streams_read_tables_in_one_file_and_in_folders(spark, sf0001, folder_tables, job):
+    want = rows_of(STREAM_JOBS[job](spark, sf0001))
+    assert want
+    assert rows_of(job(spark, sf0001)) == want
+    assert rows_of(job(spark, folder_tables)) == want
 
 
 def test_reading_upserts_costs_the_same_after_many_epochs(spark, scratch):
