@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortstats.llm.cover_tree import highest_products
 from cohortstats.llm.exact_dedup import exact_groups
 from cohortstats.llm.language import held_out, identify, learn_profiles
 from cohortstats.llm.licenses import scan_licenses
@@ -18,9 +19,12 @@ from cohortstats.llm.neighbours import nearest
 from cohortstats.llm.packing import pack
 from cohortstats.llm.quality import CUT, learn_ranking, score_quality
 from cohortstats.llm.simhash import near_groups
+from cohortstats.llm.stored import stored
 from cohortstats.llm.token_files import read_token_files, write_token_files
 from cohortstats.llm.tokens import ID_BYTES, tokenizer_path
 from cohortstats.llm.toxicity import learn_chain, predict_toxicity
+from cohortstats.llm.vectors import of_one_length
+from cohortstats.llm.whitening import fit_whitening, identity_error, whiten
 from cohortstats.session import new_run_dir
 from cohortstats.sources.tables import read_table
 
@@ -71,6 +75,31 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
 
 
+def highest_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the highest inner product for every hundredth one, in steps of 1/1024."""
+    return highest_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, steps=1024)
+
+
+def whitened_components(vectors: DataFrame, components: int = 32) -> DataFrame:
+    """A row for each of ``vectors`` (``vec_id``, ``vector`` of whole numbers) and whitened component.
+
+    ``deviation`` is the squared distance from the mean times the squared number of
+    rows ``n``, which is a whole number and so the same on every cluster.
+    ``explained`` is the component's share of the variance, and ``identity_error`` how
+    far the covariance of all whitened vectors is from the identity.
+    """
+    rows = stored(of_one_length(vectors, "vector"), "vectors")
+    learned = fit_whitening(rows, components)
+    if not len(learned.values):
+        return vectors.sparkSession.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    n, sums = F.lit(learned.count).cast("long"), F.lit([int(s) for s in learned.sums]).cast("array<long>")
+    apart = F.zip_with("vector", sums, lambda x, s: (n * x - s) * (n * x - s))
+    whole = stored(whiten(rows.withColumn("deviation", F.aggregate(apart, F.lit(0).cast("long"), lambda a, b: a + b)), learned), "whitened")
+    error, share = identity_error(whole, learned), F.lit([float(v / learned.total) for v in learned.values])
+    each = whole.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return each.select("vec_id", (F.col("place") + 1).alias("component"), n.alias("n"), "deviation", "whitened", F.get(share, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document names or quotes."""
     return scan_licenses(read_table(spark, folder, "documents"))
