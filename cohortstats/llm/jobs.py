@@ -22,7 +22,7 @@ from cohortstats.llm.simhash import near_groups
 from cohortstats.llm.stored import stored
 from cohortstats.llm.token_files import read_token_files, write_token_files
 from cohortstats.llm.tokens import ID_BYTES, tokenizer_path
-from cohortstats.llm.toxicity import learn_chain, predict_toxicity
+from cohortstats.llm.toxicity import KINDS, learn_chain, predict_toxicity
 from cohortstats.llm.vectors import of_one_length
 from cohortstats.llm.whitening import fit_whitening, identity_error, whiten
 from cohortstats.session import new_run_dir
@@ -109,13 +109,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score, learned from four fifths of the labelled ones."""
     docs, apart = read_table(spark, folder, "documents").select("doc_id", "text"), held_out(5, 0)
     labels = read_table(spark, folder, "labels").where(~apart).select("doc_id", (F.col("quality") == 1).alias("good"))
-    ranking = learn_ranking(docs.join(labels, "doc_id"))
+    ranking = learn_ranking(docs, labels)
     scored = score_quality(docs.select("doc_id", apart.alias("held_out"), "text"), ranking)
     return scored.withColumn("predicted", (F.col("score") >= CUT).cast("int"))
 
 
-def toxic_documents(docs: DataFrame, labelled: DataFrame, categories: list[str]) -> DataFrame:
-    """Each document's chance for each of ``categories``, and whether the last one, the verdict, is likelier than not."""
-    found = predict_toxicity(docs.select("doc_id", "text"), learn_chain(labelled, categories))
-    chances = [F.col(c).alias(f"{c}_chance") for c in categories]
-    return found.select("doc_id", (F.col(categories[-1]) >= 0.5).alias(categories[-1]), *chances)
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, and of each kind of toxicity that the labelled documents show."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    chain = learn_chain(docs, read_table(spark, folder, "labels").select("doc_id", "toxic"), ["toxic"], kinds=KINDS)
+    found = predict_toxicity(docs, chain)
+    return found.select("doc_id", (F.col("toxic") >= 0.5).alias("toxic"), *(F.col(c).alias(f"{c}_chance") for c in chain.categories))

@@ -5,8 +5,8 @@ fixed number of words.  For each output shard a multinomial draw says how many
 blocks every source gives.  The slots of a source are numbered over all shards,
 and a pseudorandom permutation of the source's blocks says which block a slot
 takes; a source that gives more than it has starts a further permutation.  So no
-block comes a third time before all have come twice, and the same seed gives
-the same mix.
+block comes a third time before all have come twice.  Documents stand by a hash of
+their id and text, so the same seed gives the same mix wherever their rows lie.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 SHARE, LIMIT = 1.5, 2.0  # words of the mix for each word there is; times that a source may be taken
 BLOCK, SHARDS, CHUNK_DOCS = 256, 64, 8192
+LEAST_BLOCKS = 256  # blocks that a source is cut into, if it has as many words; shorter ones meet its target better
 SLOTS = "source_no int, shard int, slot long, pass int, block long"
 
 
@@ -103,22 +104,24 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS) -> Data
 def mix(sized: DataFrame, sources: DataFrame, block: int = BLOCK, shards: int = SHARDS, seed: int = 0) -> DataFrame:
     """The mix as runs of words: ``shard``, ``slot``, ``pass``, ``row``, ``start`` and ``words``.
 
-    ``sized`` has ``row`` (unique), ``source`` and ``size``; ``sources`` comes
-    from ``source_targets``.  Documents without words are in no block.
+    ``sized`` has ``row`` (unique), ``place``, ``source`` and ``size``; ``sources``
+    comes from ``source_targets``.  Documents without words are in no block.  Rows
+    with equal ``place`` should be equal documents.
     """
     spark = sized.sparkSession
-    chunk = F.pmod(F.xxhash64("row"), F.ceil(F.col("docs") / CHUNK_DOCS)).alias("chunk")
+    chunk = F.pmod("place", F.ceil(F.col("docs") / CHUNK_DOCS)).alias("chunk")
+    wide = F.greatest(F.lit(1), F.least(F.lit(block), F.floor(F.col("source_size") / LEAST_BLOCKS))).cast("long").alias("wide")
     known = sized.join(F.broadcast(sources), sized.source.eqNullSafe(sources.source)).where("size > 0")
-    within = Window.partitionBy("source_no", "chunk").orderBy("row")
-    placed = known.select("row", "size", "source_no", chunk).withColumn("end", F.sum("size").over(within))
+    within = Window.partitionBy("source_no", "chunk").orderBy("place", "row")
+    placed = known.select("row", "place", "size", "source_no", wide, chunk).withColumn("end", F.sum("size").over(within))
     placed = stored(placed, "placed")
 
-    lengths = placed.groupBy("source_no", "chunk").agg(F.ceil(F.max("end") / block).alias("blocks"))
+    lengths = placed.groupBy("source_no", "chunk").agg(F.ceil(F.max(F.col("end") / F.col("wide"))).alias("blocks"))
     earlier = Window.partitionBy("source_no").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stored(lengths.withColumn("first", F.coalesce(F.sum("blocks").over(earlier), F.lit(0))), "chunks")
     start = F.col("end") - F.col("size")
-    runs = placed.join(offsets, ["source_no", "chunk"]).withColumn("nth", F.explode(F.sequence(F.floor(start / block), F.floor((F.col("end") - 1) / block))))
-    low, high = F.greatest(start, F.col("nth") * block), F.least(F.col("end"), (F.col("nth") + 1) * block)
+    runs = placed.join(offsets, ["source_no", "chunk"]).withColumn("nth", F.explode(F.sequence(F.floor(start / F.col("wide")), F.floor((F.col("end") - 1) / F.col("wide")))))
+    low, high = F.greatest(start, F.col("nth") * F.col("wide")), F.least(F.col("end"), (F.col("nth") + 1) * F.col("wide"))
     blocks = runs.select("source_no", (F.col("first") + F.col("nth")).alias("block"), "row", (low - start).alias("start"), (high - low).alias("words"))
 
     held = {r[0]: r[1] for r in offsets.groupBy("source_no").agg(F.sum("blocks")).collect()}  # a row for each source
@@ -133,13 +136,14 @@ def mix(sized: DataFrame, sources: DataFrame, block: int = BLOCK, shards: int =
     spans = spans.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(step))))
     spans = spans.select("source_no", "shard", (F.col("first") + F.col("at")).alias("first"), F.least(F.col("count") - F.col("at"), F.lit(step)).alias("count"), "blocks")
     slots = spans.repartition("source_no", "shard", "first").mapInArrow(_slots(seed), SLOTS)
-    return slots.join(blocks, ["source_no", "block"]).select("shard", "slot", "pass", "row", "start", "words")
+    # Both sides grow with the documents; Spark cannot tell how many slots the few spans make.
+    return slots.hint("merge").join(blocks, ["source_no", "block"]).select("shard", "slot", "pass", "row", "start", "words")
 
 
 def sized_rows(docs: DataFrame, *columns: str | Column) -> DataFrame:
-    """``docs`` with a unique ``row`` and its ``size`` in words (null text: 0), as a stored table."""
+    """``docs`` (with ``doc_id``) with a unique ``row``, a ``place`` that hashes id and text, and the ``size`` in words (null text: 0), as a stored table."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
-    return stored(docs.select(F.monotonically_increasing_id().alias("row"), "source", size, *columns), "sized")
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), F.xxhash64("doc_id", "text").alias("place"), "source", size, *columns), "sized")
 
 
 def mix_totals(docs: DataFrame) -> DataFrame:

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortstats.session import new_run_dir
 
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new table in the shared folder and read it back.
@@ -14,5 +20,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     work before it, and every reader sees the same rows.
     """
     path = new_run_dir(df.sparkSession, name)
+    if (made := _made.get()) is not None:
+        made.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def tables_made() -> Iterator[list[str]]:
+    """The paths of the tables that ``stored`` makes inside, in their order."""
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield made
+    finally:
+        _made.reset(token)
+
+
+def keep_last(spark: SparkSession, made: list[str]) -> None:
+    """Remove all tables of ``made`` but the last, which must not need them any more."""
+    for path in made[:-1]:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    del made[:-1]

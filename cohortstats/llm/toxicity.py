@@ -5,6 +5,9 @@ the categories apart; a beginning stands for all inflected forms of a word.
 A later model also sees the chances that the earlier ones give.  For training
 these come from models that did not see the row, so that the later ones learn
 from chances as good as those of new texts.
+
+Where labels tell only whether a text is toxic, the chain begins with kinds of
+toxicity: groups of toxic texts that share telling words, in any language.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortstats.llm.linear import logistic, sigmoid
+from cohortstats.llm.linear import labelled_texts, logistic, sigmoid
 from cohortstats.llm.stored import stored
 from cohortstats.llm.tokens import chunks
 
@@ -28,6 +31,7 @@ WORDS = 512  # words and beginnings that the models see, no two for the same doc
 BEGINNINGS = (4, 5, 6, 7, 8)  # their lengths in bytes
 RARE = 4  # documents that a word must be in
 FOLDS = 5
+KINDS = 4  # kinds of toxicity that are told apart where labels name none
 RIDGE = 1 / 6  # a word stands for up to six forms that mark the same documents
 
 _LETTERS = bytes(c if chr(c).isalpha() and c < 128 or c >= 128 else 32 for c in range(256))
@@ -86,17 +90,35 @@ def fit_chain(chain: Chain, table: np.ndarray, labels: np.ndarray, folds: int =
     return chain
 
 
-def learn_chain(labelled: DataFrame, categories: Sequence[str], most: int = LABELLED, words: int = WORDS) -> Chain:
-    """Learn from ``labelled``: ``doc_id``, ``text`` and a 0/1 column for each category, in the chain's order.
+def kinds_of(table: np.ndarray, kinds: int, rounds: int = 20) -> np.ndarray:
+    """A 0/1 column for each of up to ``kinds`` groups of rows that share words, by spherical k-means from rows far apart."""
+    rows = table / np.maximum(np.sqrt((table**2).sum(axis=1, keepdims=True)), 1e-12)
+    if len(rows) < kinds:
+        return np.zeros((len(rows), 0))
+    centres = rows[[0]]
+    for _ in range(kinds - 1):
+        centres = np.vstack([centres, rows[(rows @ centres.T).max(axis=1).argmin()]])
+    for _ in range(rounds):
+        group = (rows @ centres.T).argmax(axis=1)
+        sums = np.stack([rows[group == k].sum(axis=0) for k in range(kinds)])
+        centres = sums / np.maximum(np.sqrt((sums**2).sum(axis=1, keepdims=True)), 1e-12)
+    return (group[:, None] == np.arange(kinds)).astype(float)
+
+
+def learn_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], most: int = LABELLED, words: int = WORDS, kinds: int = 0) -> Chain:
+    """Learn from the texts of ``docs`` (``doc_id``, ``text``) that ``labels`` marks.
 
-    Rows with a null label are left out; of the others the first ``most`` by the
-    hash of ``doc_id`` are used.  The words are those whose presence deviates most
+    ``labels`` has ``doc_id`` and a 0/1 column for each category, in the chain's
+    order.  Rows with a null label are left out; of the others the first ``most`` by
+    the hash of ``doc_id`` are used.  The words are those whose presence deviates most
     from independence of a category, by the chi-squared measure; one stands for all
     forms that are in the same documents, so that rarer languages find room too.
+    With ``kinds`` the chain begins with so many groups of texts of the last category,
+    named ``kind_1`` and so on; with fewer such texts there are none.
     """
     categories = list(categories)
-    sample = labelled.select("doc_id", F.col("text").cast("binary").alias("text"), *(F.col(c).cast("int").alias(c) for c in categories)).dropna(subset=categories)
-    sample = stored(sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most), "labelled")
+    marks = labels.select("doc_id", *(F.col(c).cast("int").alias(c) for c in categories)).dropna(subset=categories)
+    sample = stored(labelled_texts(docs, marks, most).withColumn("text", F.col("text").cast("binary")), "labelled")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, hits = Counter(), [Counter() for _ in categories]
@@ -135,7 +157,15 @@ def learn_chain(labelled: DataFrame, categories: Sequence[str], most: int = LABE
     if not known:
         return Chain(categories, [], [np.array([-35.0, *[0.0] * k]) for k in range(len(categories))])
     bits = np.frombuffer(b"".join(bytes(r.table) for r in known), np.uint8).reshape(len(known), -1)
-    return fit_chain(chain, np.unpackbits(bits, axis=1, count=len(chosen) + 1).astype(float), np.array([r[2:] for r in known], dtype=float))
+    table, marked = np.unpackbits(bits, axis=1, count=len(chosen) + 1).astype(float), np.array([r[2:] for r in known], dtype=float)
+    hits = marked[:, -1] == 1
+    groups = kinds_of(table[hits][:, :-1], kinds) if kinds else np.zeros((0, 0))
+    if groups.shape[1]:
+        earlier = np.zeros((len(table), kinds))
+        earlier[hits] = groups
+        marked = np.hstack([earlier, marked])
+        chain.categories = [*(f"kind_{k + 1}" for k in range(kinds)), *categories]
+    return fit_chain(chain, table, marked)
 
 
 def predict_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
