@@ -15,7 +15,7 @@ from cohortstats.llm.language import held_out, identify, learn_profiles
 from cohortstats.llm.mixing import mixed_documents
 from cohortstats.llm.packing import pack
 from cohortstats.llm.simhash import near_groups
-from cohortstats.llm.stored import stored
+from cohortstats.llm.stored import keep_last, stored, tables_made
 from cohortstats.llm.tokens import tokenizer_path
 from cohortstats.sources.tables import read_table
 
@@ -35,12 +35,13 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Rows without a ``doc_id`` stay, and so do all texts of an id that one group keeps.
     """
-    groups = stored(exact_groups(docs), "exact-groups").groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
-    found = stored(groups, "exact-ids")
-    left = docs.join(found.where(~F.col("kept")), "doc_id", "left_anti")
-    repeated = found.where(F.col("kept") & (F.col("rows") > 1)).select("doc_id")
-    single = left.join(repeated, "doc_id", "left_anti")
-    return single.union(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
+    groups = exact_groups(docs).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    apart = stored(groups.where(~F.col("kept") | (F.col("rows") > 1)), "exact-copies")
+    single = docs.join(apart.select("doc_id"), "doc_id", "left_anti")
+    repeated = apart.where(F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id")
+    if repeated.isEmpty():
+        return single
+    return single.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Rows without a ``doc_id`` stay, and so do all texts of an id that comes first in one group.
     """
     first = near_groups(docs).groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("first"))
-    return docs.join(first.where(~F.col("first")), "doc_id", "left_anti")
+    return docs.join(stored(first.where(~F.col("first")).select("doc_id"), "near-copies"), "doc_id", "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,8 +73,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table of a folder."""
+    """All stages over the ``documents`` table of a folder.
+
+    As soon as a stage's result is stored, all tables made before it are removed.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    with tables_made() as made:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+            keep_last(spark, made)
     return docs
