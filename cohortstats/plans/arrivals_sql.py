@@ -65,3 +65,10 @@ ELECTION_NIGHT_SQL = (
     + ", ".join(f"CAST(sum({n}) OVER w AS BIGINT) AS {n}" for n in _VOTES)
     + " FROM h WINDOW w AS (ORDER BY hour)"
 )
+
+OVERDUE_RECORDS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS source, batch_id, seq, typed_at, typed_at + INTERVAL 1 HOUR AS due_at "
+    f"FROM (SELECT DISTINCT batch_id, seq, {typed} AS typed_at FROM {t}) LEFT JOIN {_received(t)} USING (batch_id, seq) "
+    f"WHERE typed_at + INTERVAL 1 HOUR <= (SELECT max(received_at) FROM {t}_receipts) AND coalesce(received_at >= typed_at + INTERVAL 1 HOUR, true)"
+    for t, typed in _TYPED_AT.items()
+)

@@ -18,6 +18,9 @@ CANDIDATES = (1, 2, 3, 4)
 # Percentiles of a growth chart: low, middle and high.
 GROWTH_PERCENTS = (3, 50, 97)
 
+# Chance alone takes chi-square with 5 degrees of freedom above this once in a thousand times.
+CHI_SQUARE_LIMIT = 20.515
+
 
 def class_places(report: DataFrame) -> DataFrame:
     """Add ``place`` and ``pct_below`` to each class whose ``class_mean`` is a number.
@@ -100,6 +103,40 @@ def growth_percentiles(people: DataFrame) -> DataFrame:
     )
 
 
+def unusual_results(report: DataFrame, limit: float = CHI_SQUARE_LIMIT) -> DataFrame:
+    """The election reports whose tallies differ from the overall shares by more than chance explains.
+
+    ``chi_square`` adds up, over the tallies, the squared difference from the number
+    expected at the overall share, divided by that number.  A tally that is 0 everywhere
+    does not count.
+    """
+    names = ballot_plan.TALLY_NAMES
+    # The constant key lets the one row of sums meet every report.
+    sums = report.groupBy(F.lit(0).alias("_all")).agg(F.sum("total_votes").alias("_votes"), *[F.sum(c).alias(f"_{c}") for c in names])
+    compared = report.withColumn("_all", F.lit(0)).join(F.broadcast(sums), "_all")
+
+    def part(name: str):
+        expected = F.col(f"_{name}") / F.col("_votes") * F.col("total_votes")
+        return F.when(F.col(f"_{name}") > 0, (F.col(name) - expected) * (F.col(name) - expected) / expected).otherwise(0.0)
+
+    scored = compared.withColumn("chi_square", sum((part(c) for c in names), F.lit(0.0)))
+    return scored.where(F.col("chi_square") > limit).select("batch_id", *names, "chi_square")
+
+
+def outside_chart(people: DataFrame, chart: DataFrame) -> DataFrame:
+    """The people whose height or weight lies below the lowest or above the highest percentile of their age."""
+    low, high = GROWTH_PERCENTS[0], GROWTH_PERCENTS[-1]
+
+    def flag(value, measure: str):
+        return F.when(value < F.col(f"{measure}_p{low}"), "low").when(value > F.col(f"{measure}_p{high}"), "high")
+
+    weight = F.when(~F.isnan("weight_kg"), F.col("weight_kg"))
+    flagged = distinct_records(people).join(chart, "age").select(
+        "batch_id", "seq", "age", "height_cm", "weight_kg", flag(F.col("height_cm"), "height").alias("height_flag"), flag(weight, "weight").alias("weight_flag")
+    )
+    return flagged.where(F.col("height_flag").isNotNull() | F.col("weight_flag").isNotNull())
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -117,3 +154,14 @@ def election_standings(spark: SparkSession, root: str) -> DataFrame:
 def growth_chart(spark: SparkSession, root: str) -> DataFrame:
     """Low, middle and high heights and weights for each year of age."""
     return growth_percentiles(read_table(spark, root, "people"))
+
+
+def recount_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Polling batches whose result is too far from the overall one to be chance."""
+    return unusual_results(ballot_plan.election_report(spark, root))
+
+
+def growth_screening(spark: SparkSession, root: str) -> DataFrame:
+    """Everyone whose height or weight is unusual for their age."""
+    people = read_table(spark, root, "people")
+    return outside_chart(people, growth_percentiles(people))

@@ -38,3 +38,18 @@ GROWTH_CHART_SQL = (
     + ", ".join(f"{_percentile('weight', p)} AS weight_p{p}" for p in (3, 50, 97))
     + " FROM k WHERE age IS NOT NULL GROUP BY age"
 )
+
+_TALLIES = ("votes_1", "votes_2", "votes_3", "votes_4", "votes_null", "votes_blank")
+_EXPECTED = {n: f"(sum({n}) OVER () / CAST(sum(total_votes) OVER () AS DOUBLE) * 10)" for n in _TALLIES}
+RECOUNT_CANDIDATES_SQL = (
+    f"SELECT batch_id, {', '.join(_TALLIES)}, chi_square FROM (SELECT *, "
+    + " + ".join(f"coalesce(({n} - {e}) ** 2 / nullif({e}, 0), 0)" for n, e in _EXPECTED.items())
+    + f" AS chi_square FROM ({ELECTION_REPORT_SQL})) WHERE chi_square > 20.515"
+)
+
+GROWTH_SCREENING_SQL = (
+    f"WITH {PEOPLE_RECORDS}, c AS ({GROWTH_CHART_SQL}), f AS (SELECT batch_id, seq, p.age, height_cm, weight_kg, "
+    "CASE WHEN height_cm < height_p3 THEN 'low' WHEN height_cm > height_p97 THEN 'high' END AS height_flag, "
+    "CASE WHEN isnan(weight_kg) THEN NULL WHEN weight_kg < weight_p3 THEN 'low' WHEN weight_kg > weight_p97 THEN 'high' END AS weight_flag "
+    "FROM p JOIN c ON p.age = c.age) SELECT * FROM f WHERE height_flag IS NOT NULL OR weight_flag IS NOT NULL"
+)

@@ -31,6 +31,7 @@ from cohortstats.sources.tokens import (
     parse_int,
     record_array,
     record_problems,
+    repaired,
     token_records,
     tokens,
     uploads_of_kind,
@@ -133,6 +134,42 @@ def ballot_tally(uploads: DataFrame, n: int = ballot_plan.BALLOT_QUOTA) -> DataF
     return ballot_plan.quota_tally(first, n=n)
 
 
+def repaired_tokens(uploads: DataFrame) -> DataFrame:
+    """The malformed tokens that are well formed once repaired, with their numbers.
+
+    Texts are cut where they are read; only the repaired tokens are shuffled, to drop
+    those of repeated uploads.
+    """
+    def typed(fields):
+        def repair(token: Column, i: Column) -> Column:
+            """The token's field, text and number after repair; the number is NULL unless the token needed repair and could be."""
+            field, value = F.lit(None).cast("string"), F.lit(None).cast("double")
+            for at, (name, type_) in enumerate(fields):
+                here = i % len(fields) == at
+                mended = F.when(parse_field(token, type_).isNull(), parse_field(repaired(token), type_))
+                field, value = F.when(here, name).otherwise(field), F.when(here, mended.cast("double")).otherwise(value)
+            return F.struct(i.alias("place"), field.alias("field"), token.alias("token"), value.alias("value"))
+
+        return repair
+
+    kind, place, rescued = normalized_kind("kind"), F.col("_t.place"), F.lit(None)
+    for name, fields in LAYOUTS.items():
+        found = F.filter(F.transform(tokens("text"), typed(fields)), lambda t: t["value"].isNotNull())
+        rescued = F.when(kind == name, found).otherwise(rescued)
+    width = F.coalesce(*[F.when(kind == name, F.lit(len(fields))) for name, fields in LAYOUTS.items()])
+    each = uploads.select("batch_id", width.alias("_width"), F.explode(rescued).alias("_t"))
+    record_no = (F.floor(place / F.col("_width")) + 1).cast("long")
+    return each.select("batch_id", record_no.alias("record_no"), "_t.field", "_t.token", "_t.value").dropDuplicates(["batch_id", "record_no", "field"])
+
+
+def repaired_records(uploads: DataFrame, kind: str) -> DataFrame:
+    """The quarantined records of one layout that are complete once their tokens are repaired, typed."""
+    fields = LAYOUTS[kind]
+    bad = intake(uploads, kind)[1]
+    mended = [F.coalesce(parse_field(F.col(f"{f}_raw"), t), parse_field(repaired(F.col(f"{f}_raw")), t)).alias(f) for f, t in fields]
+    return bad.select("batch_id", "record_no", *mended).dropna()
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -203,3 +240,14 @@ def upload_report_lines(spark: SparkSession, root: str) -> DataFrame:
 def publish_upload_lines(spark: SparkSession, root: str, path: str) -> None:
     """Write the result lines of every upload as text, in one folder per program."""
     write_lines(upload_report_lines(spark, root), path, partition_by=["program"])
+
+
+def upload_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """Every malformed number of the uploads whose value is still plain."""
+    return repaired_tokens(_uploads(spark, root))
+
+
+def publish_repaired_records(spark: SparkSession, root: str, path: str) -> None:
+    """Write the records rescued from quarantine, one table per layout (``<path>/<kind>``)."""
+    for kind in LAYOUTS:
+        write_table(repaired_records(_uploads(spark, root), kind), f"{path.rstrip('/')}/{kind}")

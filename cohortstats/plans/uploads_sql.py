@@ -95,3 +95,27 @@ UPLOAD_REPORT_LINES_SQL = " UNION ALL ".join(
         ("election", TEXT_ELECTION_REPORT_SQL, ELECTION_TEXTS),
     )
 )
+
+
+def _mended(t: str) -> str:
+    return f"translate(regexp_replace({t}, '\\x{{00A0}}[A-Za-z]+$', ''), '\uff10\uff11\uff12\uff13\uff14\uff15\uff16\uff17\uff18\uff19,', '0123456789.')"
+
+
+def _repairs(kind: str, fields: list[tuple[str, str]]) -> str:
+    parts = []
+    for i, (name, typ) in enumerate(fields):
+        pattern = _INT if typ == "int" else _DBL
+        parts.append(
+            f"SELECT batch_id, CAST((i - 1) // {len(fields)} + 1 AS BIGINT) AS record_no, '{name}' AS field, t AS token, "
+            f"CAST({pattern.format(t=_mended('t'))} AS DOUBLE) AS value FROM x WHERE (i - 1) % {len(fields)} = {i} AND ({pattern.format(t='t')}) IS NULL"
+        )
+    return (
+        f"SELECT * FROM (WITH {_uploads(kind)}, x AS (SELECT batch_id, i, toks[i] AS t FROM tk, range(1, len(toks) + 1) rr(i)) "
+        + " UNION ALL ".join(parts) + ") WHERE value IS NOT NULL"
+    )
+
+
+UPLOAD_REPAIRS_SQL = " UNION ALL ".join(
+    _repairs(kind, fields)
+    for kind, fields in (("people", _PEOPLE), ("cohort", _PEOPLE[:2]), ("grades", [("grade1", "double"), ("grade2", "double")]), ("ballots", [("code", "int")]))
+)

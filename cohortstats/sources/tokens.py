@@ -128,3 +128,10 @@ def record_problems(fields: Sequence[tuple[str, str]]) -> Column:
         )
     reason = F.concat_ws("; ", *issues)
     return F.when(reason != "", reason)
+
+
+def repaired(token: Column) -> Column:
+    """The token with what was plainly meant: without a unit after a no-break space, with ASCII digits and a decimal point."""
+    without_unit = F.regexp_replace(token, "\u00a0[A-Za-z]+$", "")
+    wide_digits = "".join(chr(0xFF10 + d) for d in range(10))
+    return F.translate(without_unit, wide_digits + ",", "0123456789.")

@@ -25,6 +25,7 @@ replaces its own output.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,9 @@ from cohortstats.plans import ballots as ballot_plan
 from cohortstats.plans import grades as grade_plan
 from cohortstats.plans import people as people_plan
 from cohortstats.plans import uploads as upload_plan
+from cohortstats.plans.arrivals import TYPED_AT
 from cohortstats.session import new_run_dir
+from cohortstats.streaming.overdue import read_alerts, start_overdue
 from cohortstats.streaming.quota import changed_firsts
 from cohortstats.streaming.sinks import read_appended, read_upserts, upserts_before, write_epoch, write_upserts
 from cohortstats.streaming.sources import stream_table
@@ -337,3 +340,13 @@ def stream_grade_quota(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "stream_grade_quota")
     _finish(start_grade_quota(stream_table(spark, root, "grades"), f"{run}/sink", f"{run}/checkpoint"))
     return read_upserts(spark, f"{run}/sink", ["batch_id"])
+
+
+def stream_overdue_records(spark: SparkSession, root: str) -> DataFrame:
+    """Run the overdue alerts over each intake table and its receipts in ``root``; the alerts that stand."""
+    run, found = new_run_dir(spark, "stream_overdue_records"), []
+    for source, typed_at in TYPED_AT.items():
+        records, receipts = stream_table(spark, root, source), stream_table(spark, root, f"{source}_receipts")
+        _finish(start_overdue(records, receipts, typed_at, f"{run}/{source}", f"{run}/checkpoint-{source}"))
+        found.append(read_alerts(spark, f"{run}/{source}").select(F.lit(source).alias("source"), "*"))
+    return reduce(DataFrame.unionByName, found)

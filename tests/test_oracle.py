@@ -7,7 +7,9 @@ import duckdb
 import pytest
 
 from cohortstats.plans import arrivals, arrivals_sql, audits, audits_sql, ballots, ballots_sql, bounds, bounds_sql, grades, grades_sql
+from cohortstats.plans import history, history_sql, numbering, numbering_sql, retyped, retyped_sql, sittings, sittings_sql
 from cohortstats.plans import people, people_sql, rankings, rankings_sql, reports, reports_sql, uploads, uploads_sql
+from cohortstats.streaming import jobs as streams
 from helpers import norm
 
 TABLES = ["people", "grades", "ballots", "bounds", "token_text", "people_receipts", "grades_receipts", "ballots_receipts"]
@@ -85,6 +87,15 @@ CASES = [
     (rankings.election_standings, rankings_sql.ELECTION_STANDINGS_SQL),
     (rankings.growth_chart, rankings_sql.GROWTH_CHART_SQL),
     (uploads.upload_report_lines, uploads_sql.UPLOAD_REPORT_LINES_SQL),
+    (uploads.upload_repairs, uploads_sql.UPLOAD_REPAIRS_SQL),
+    (rankings.recount_candidates, rankings_sql.RECOUNT_CANDIDATES_SQL),
+    (rankings.growth_screening, rankings_sql.GROWTH_SCREENING_SQL),
+    (numbering.missing_numbers, numbering_sql.MISSING_NUMBERS_SQL),
+    (sittings.terminals_needed, sittings_sql.TERMINALS_NEEDED_SQL),
+    (retyped.retyped_batches, retyped_sql.RETYPED_BATCHES_SQL),
+    (history.election_history, history_sql.ELECTION_HISTORY_SQL),
+    (history.nightly_reports, history_sql.NIGHTLY_REPORTS_SQL),
+    (streams.stream_overdue_records, arrivals_sql.OVERDUE_RECORDS_SQL),
 ]
 
 # Spark type names and the DuckDB types that stand for them.
@@ -95,6 +106,7 @@ SAME_TYPE = {
     "string": {"VARCHAR"},
     "boolean": {"BOOLEAN"},
     "timestamp_ntz": {"TIMESTAMP"},
+    "date": {"DATE"},
 }
 
 

@@ -15,12 +15,14 @@ from cohortstats.plans import uploads as upload_plan
 from cohortstats.streaming import (
     changed_firsts,
     jobs,
+    read_alerts,
     read_appended,
     read_upserts,
     start_band_counts,
     start_classify,
     start_election_running,
     start_grade_quota,
+    start_overdue,
     start_population_quota,
     start_quota_tally,
     start_reject_invalid,
@@ -240,6 +242,27 @@ def test_readers_leave_out_an_epoch_that_is_still_being_written(spark, scratch):
     assert read_upserts(spark, scratch, ["batch_id"]).count() == WHOLE_EVERY + 1
 
 
+def test_an_alert_is_raised_once_and_withdrawn_by_a_receipt_that_was_in_time(spark, scratch):
+    minute, receipt = dt.timedelta(minutes=1), "batch_id long, seq long, received_at timestamp_ntz"
+    people, log = Feed(spark, f"{scratch}/people", PEOPLE, "people"), Feed(spark, f"{scratch}/log", receipt, "log")
+
+    def alerts():
+        _run(start_overdue(people.stream(), log.stream(), "entered_at", f"{scratch}/sink", f"{scratch}/ckpt"))
+        return {r.seq: r.due_at for r in read_alerts(spark, f"{scratch}/sink").collect()}
+
+    people.deliver([(1, s, 30, 170, 60.0, T0 + s * minute) for s in (1, 2, 3, 4, 30)])
+    log.deliver([(1, 1, T0 + 5 * minute), (1, 2, T0 + 62 * minute)])
+    # Record 2 was logged exactly when it was due, which is too late; records 3 to 30 are not due yet.
+    assert alerts() == {2: T0 + 62 * minute}
+    log.deliver([(7, 7, T0 + 64 * minute)])
+    people.deliver([(1, 2, 30, 170, 60.0, T0 + 2 * minute)])  # a repeat raises nothing further
+    assert alerts() == {2: T0 + 62 * minute, 3: T0 + 63 * minute, 4: T0 + 64 * minute}
+    log.deliver([(1, 3, T0 + 9 * minute), (1, 4, T0 + 90 * minute)])  # the first was in time, but arrives late
+    assert alerts() == {2: T0 + 62 * minute, 4: T0 + 64 * minute, 30: T0 + 90 * minute}
+    written = spark.read.parquet(f"{scratch}/sink").groupBy("seq").count().collect()
+    assert {r.seq: r["count"] for r in written} == {2: 1, 3: 2, 4: 1, 30: 1}
+
+
 STREAM_JOBS = {
     jobs.stream_classify: grade_plan.classify_students,
     jobs.stream_summary: lambda spark, root: people_plan.people_measures(spark, root).select("batch_id", "n_records", "n_over_50", "mean_height_10_20", "pct_under_40kg"),
