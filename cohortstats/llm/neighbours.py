@@ -4,12 +4,12 @@ Every distinct vector is a node that lists its nearest known others.  The first
 lists come from blocks of vectors that share one of their nearest pivots.
 Each round then joins the lists: the neighbours of a node, both ways, are
 compared with one another, and each learns of those that are nearer than what
-it lists.  A query walks the graph greedily from its own node: all queries take
-each step together, in one join.
+it lists.
 
-The larger the table, the more nodes a query must keep on its way to find its
-nearest ones.  So some queries are also compared with all vectors, and the walks
-go on with more nodes until they find what that comparison finds.
+The larger a graph, the more nodes a query must keep on its way to find its nearest
+ones.  So the vectors are dealt into shards of a fixed size, each with a graph of its
+own that fits a task, and every query walks all of them greedily.  What a walk finds
+does not depend on the size of the table then, and it scores no vector twice.
 
 Equal vectors are one node, so a vector that fills a third of the table costs no
 more than another.
@@ -18,40 +18,31 @@ more than another.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortstats.llm.stored import stored
+from cohortstats.llm.vectors import best, brought_together, finite, meetings, of_one_length
 
 DEGREE = 20  # neighbours that a node lists
 REVERSE = 20  # nodes that list it which take part in a round, drawn anew each time
-PIVOTS, PER_PIVOT = 4096, 128  # most pivots, and vectors for each pivot up to that number
+PER_PIVOT = 256  # vectors of a shard for each pivot
 NEAR_PIVOTS, BLOCK = 6, 2048  # pivots in whose blocks a vector is, and vectors in a block at most, about
 ROUNDS = 2
 OFFERS = 8  # of the vectors compared at a node, those that each one learns of
-BEAM = 100  # nodes that a query keeps while it walks, at first
-RECALL = 0.95  # share of the true neighbours that the walks must find
-TRIED = 200  # queries by which that share is measured
-COMPARED = 4096  # queries that are compared with all vectors at a time
+SHARD = 1 << 14  # vectors of a graph, about
+BEAM = 200  # nodes that a query keeps while it walks
+STARTS, STEP = 64, 6  # nodes of a graph from whose nearest a walk starts, and nodes that it follows at a time
 
 LINK = "node long, other long, apart double"
 
 
 def usable(vector: str = "embedding") -> Column:
     """Whether a vector is not null or zero and has only finite components."""
-    bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return F.col(vector).isNotNull() & ~bad & F.exists(vector, lambda x: x != 0)
-
-
-def distance(a: Column, b: Column) -> Column:
-    """Euclidean distance in double precision."""
-    squares = F.transform(F.arrays_zip(a.alias("a"), b.alias("b")), lambda p: F.pow(p["a"].cast("double") - p["b"].cast("double"), 2.0))
-    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda s, x: s + x))
+    return finite(vector) & F.exists(vector, lambda x: x != 0)
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -130,12 +121,12 @@ def _lists(links: DataFrame) -> DataFrame:
 
 
 def _blocks(nodes: DataFrame) -> DataFrame:
-    """Each node once for each of its nearest pivots, with the block that it is in there.
+    """Each node once for each of its nearest pivots, with the block of its shard that it is in there.
 
-    Pivots are a sample of the nodes.  Blocks of more than ``BLOCK`` vectors are
+    Pivots are a sample of the nodes, the same for all shards.  Blocks of more than ``BLOCK`` vectors are
     dealt into several; the rounds that follow join what this parts.
     """
-    wanted = min(PIVOTS, nodes.count() // PER_PIVOT + 1)
+    wanted = min(nodes.count(), SHARD) // PER_PIVOT + 1
     pivots = np.array([r[0] for r in nodes.orderBy(F.xxhash64("node")).select("vector").limit(wanted).collect()], dtype="f4")
     near = min(NEAR_PIVOTS, len(pivots))
 
@@ -144,16 +135,16 @@ def _blocks(nodes: DataFrame) -> DataFrame:
             if batch.num_rows:
                 apart = (pivots**2).sum(axis=1) - 2 * _matrix(batch.column("vector")) @ pivots.T
                 for pivot in np.argpartition(apart, near - 1, axis=1)[:, :near].T:
-                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pivot.astype("i8"))], ["node", "vector", "pivot"])
+                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(pivot.astype("i8"))], ["node", "vector", "shard", "pivot"])
 
-    coded = stored(nodes.select("node", "vector").mapInArrow(code, "node long, vector array<float>, pivot long"), "coded")
-    parts = coded.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))  # at most PIVOTS rows
+    coded = stored(nodes.select("node", "vector", "shard").mapInArrow(code, "node long, vector array<float>, shard long, pivot long"), "coded")
+    parts = coded.groupBy("shard", "pivot").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    return coded.join(F.broadcast(parts), "pivot").select("node", "vector", F.xxhash64("pivot", part).alias("block"))
+    return coded.join(parts, ["shard", "pivot"]).select("node", "vector", F.xxhash64("shard", "pivot", part).alias("block"))
 
 
 def neighbour_graph(nodes: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """For each row of ``nodes`` (``node``, ``vector``) its nearest known others, as ``node``, ``near`` and ``worst``."""
+    """For each row of ``nodes`` (``node``, ``vector``, ``shard``) its nearest known others in its shard, as ``node``, ``near`` and ``worst``."""
     blocks = _blocks(nodes).repartition("block").sortWithinPartitions("block")
     graph = stored(_lists(blocks.mapInArrow(_in_blocks, LINK)), "graph")
     for turn in range(rounds):
@@ -168,73 +159,78 @@ def neighbour_graph(nodes: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     return graph
 
 
-def _walk(nodes: DataFrame, graph: DataFrame, kept: DataFrame, beam: int) -> DataFrame:
-    """Lead each query on from the nodes in ``kept`` (``query``, ``vector``, ``node``, ``apart``, ``seen``) to the nearest that the graph leads to."""
-    best = Window.partitionBy("query").orderBy("apart", "node")
-    while kept.where(~F.col("seen")).limit(1).count():
-        next_ = kept.where(~F.col("seen")).join(graph, "node").select("query", "vector", F.explode("near.other").alias("node")).distinct()
-        new = next_.join(kept.select("query", "node"), ["query", "node"], "left_anti").join(nodes.select("node", F.col("vector").alias("there")), "node")
-        new = new.select("query", "vector", "node", distance(F.col("vector"), F.col("there")).alias("apart"), F.lit(False).alias("seen"))
-        both = kept.withColumn("seen", F.lit(True)).union(new)
-        kept = stored(both.withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= beam).drop("nth"), "walk")
-    return kept
-
-
-def _compare(nodes: DataFrame, asked: list[Row], k: int) -> DataFrame:
-    """``query``, ``node`` and ``apart`` for the ``k`` nodes nearest to each of ``asked`` (``query``, ``vector``), from a comparison with all."""
-    ids, wanted = np.array([r.query for r in asked], dtype="i8"), np.array([r.vector for r in asked], dtype="f8")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        near, found = np.empty((len(ids), 0)), np.empty((len(ids), 0), dtype="i8")
-        for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK):
-                block = batch.slice(start, BLOCK)
-                there = _matrix(block.column("vector")).astype("f8")
-                apart = (wanted**2).sum(axis=1)[:, None] + (there**2).sum(axis=1) - 2 * wanted @ there.T
-                near = np.hstack([near, np.maximum(apart, 0)])
-                found = np.hstack([found, np.broadcast_to(block.column("node").to_numpy(), apart.shape)])
-                if near.shape[1] > k:
-                    best = np.argpartition(near, k - 1, axis=1)[:, :k]
-                    near, found = np.take_along_axis(near, best, 1), np.take_along_axis(found, best, 1)
-        yield from _links([(np.repeat(ids, near.shape[1]), found.ravel(), np.sqrt(near).ravel())])
+def adjacency(nodes: np.ndarray, near: pa.ListArray) -> np.ndarray:
+    """A row of places for each of ``nodes`` (rising ids): those that it lists, and as many that list it; -1 where there are none."""
+    place = np.searchsorted(nodes, near.flatten().to_numpy())
+    of = np.repeat(np.arange(len(nodes)), np.diff(near.offsets.to_numpy()))
+    sides = []
+    for here, there in ((of, place), (place, of)):
+        order = np.argsort(here, kind="stable")
+        here, there = here[order], there[order]
+        nth = np.arange(len(here)) - np.searchsorted(here, here)
+        side = np.full((len(nodes), DEGREE), -1)
+        side[here[nth < DEGREE], nth[nth < DEGREE]] = there[nth < DEGREE]
+        sides.append(side)
+    return np.hstack(sides)
 
-    best = Window.partitionBy("node").orderBy("apart", "other")
-    found = nodes.select("node", "vector").mapInArrow(compare, LINK).withColumn("nth", F.row_number().over(best)).where(F.col("nth") <= k)
-    return found.select(F.col("node").alias("query"), F.col("other").alias("node"), "apart")
 
+def walk(vectors: np.ndarray, beside: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+    """The places of up to ``beam`` near ``vectors`` for each query, the nearest first, -1 where fewer were met.
 
-def _recall(found: DataFrame, true: DataFrame) -> float:
-    """The share of ``true`` that is in ``found``."""
-    hits, total = true.join(found.select("query", "node", F.lit(1).alias("hit")), ["query", "node"], "left").agg(F.count("hit"), F.count(F.lit(1))).first()
-    return hits / total if total else 1.0
-
-
-def _search(nodes: DataFrame, graph: DataFrame, asked: DataFrame, k: int, beam: int) -> DataFrame:
-    """``query``, ``node`` and ``apart`` for at least the ``k`` nodes nearest to each of ``asked`` (``query``, ``vector``, ``node``).
-
-    The beam doubles until the walks find ``RECALL`` of the true neighbours.
-    Where a walk would meet about as many nodes as there are, all are compared.
+    All queries take each step together: they follow the nearest nodes that they have not
+    followed yet, until none of the nodes that they keep is left.
     """
-    some = asked.orderBy(F.xxhash64("query")).limit(TRIED).select("query", "vector").collect()
-    if not some:
-        return asked.select("query", "node", F.lit(0.0).alias("apart"))
-    # Each query finds its own node too, which shows nothing.
-    true = stored(_compare(nodes, some, k).join(asked.select("query", "node"), ["query", "node"], "left_anti"), "true")
-    total = nodes.count()
-    kept = stored(asked.select("query", "vector", "node", F.lit(0.0).alias("apart"), F.lit(False).alias("seen")), "walk")
+    count, row = len(queries), np.arange(len(queries))[:, None]
+    length = np.einsum("ij,ij->i", vectors, vectors)
+    met = np.zeros((count, len(vectors) + 1), dtype=bool)
+    met[:, -1] = True  # where a list has no further node
+
+    def apart(places: np.ndarray) -> np.ndarray:
+        """Squared distances less the query's own length; infinite for those met before."""
+        found = length[places] - 2 * np.einsum("ijk,ik->ij", vectors[places], queries)
+        return np.where(met[row, places], np.inf, found)
+
+    starts = np.unique(np.linspace(0, len(vectors) - 1, STARTS).astype(int))
+    kept = np.broadcast_to(starts, (count, len(starts)))
+    far = apart(kept)
+    met[row, kept] = True
+    followed = np.zeros(kept.shape, dtype=bool)
     while True:
-        kept = _walk(nodes, graph, kept, beam)
-        if _recall(kept.withColumn("nth", F.row_number().over(Window.partitionBy("query").orderBy("apart", "node"))).where(F.col("nth") <= k), true) >= RECALL:
-            return kept.select("query", "node", "apart")
-        beam *= 2
-        if beam * DEGREE > total:
-            break
-        kept = kept.withColumn("seen", F.lit(False))  # what a narrower beam dropped is found again from here
-    parts, rows = [], asked.select("query", "vector").toLocalIterator()
-    while some := list(islice(rows, COMPARED)):
-        parts.append(stored(_compare(nodes, some, k).select("query", "node"), "compared"))
-    near = reduce(DataFrame.union, parts).join(asked.select("query", "vector"), "query").join(nodes.select("node", F.col("vector").alias("there")), "node")
-    return near.select("query", "node", distance(F.col("vector"), F.col("there")).alias("apart"))
+        best = np.argsort(far, axis=1)[:, :beam]
+        kept, far, followed = (np.take_along_axis(x, best, 1) for x in (kept, far, followed))
+        open_ = ~followed & np.isfinite(far)
+        if not open_.any():
+            return np.where(np.isfinite(far), kept, -1)
+        next_ = open_ & (np.cumsum(open_, axis=1) <= STEP)
+        followed = followed | next_
+        turn = np.argsort(~next_, axis=1, kind="stable")[:, :STEP]
+        lists = beside[np.take_along_axis(kept, turn, 1)]
+        new = np.sort(np.where(np.take_along_axis(next_, turn, 1)[:, :, None], lists, -1).reshape(count, -1), axis=1)
+        new[:, 1:][new[:, 1:] == new[:, :-1]] = -1
+        distance = np.where(new < 0, np.inf, apart(new))
+        met[row, new] = True
+        kept, far, followed = np.hstack([kept, new]), np.hstack([far, distance]), np.hstack([followed, np.zeros(new.shape, dtype=bool)])
+
+
+def _search(k: int, beam: int):
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        graph = None
+        for rows, queries in meetings(batches):
+            if graph is None or graph[0] is not rows:
+                order = rows.column("node").to_numpy().argsort()
+                sorted_ = rows.take(pa.array(order))
+                nodes = sorted_.column("node").to_numpy()
+                graph = rows, nodes, _matrix(sorted_.column("vector")), adjacency(nodes, sorted_.column("near"))
+            _, nodes, vectors, beside = graph
+            wanted = _matrix(queries.column("vector"))
+            found = walk(vectors, beside, wanted, beam)[:, : 2 * k]  # more than k, as their order may change in double precision
+            exact = np.sqrt(((vectors[found].astype("f8") - wanted[:, None].astype("f8")) ** 2).sum(axis=2))
+            i, j = np.nonzero(found >= 0)
+            top = best(i, nodes[found[i, j]], -exact[i, j], k)
+            i, j = i[top], j[top]
+            yield pa.RecordBatch.from_arrays([queries.column("query").take(pa.array(i)), pa.array(nodes[found[i, j]]), pa.array(exact[i, j])], ["query", "node", "apart"])
+
+    return search
 
 
 def nearest(vectors: DataFrame, queries: Column, k: int = 10, beam: int = BEAM) -> DataFrame:
@@ -242,19 +238,26 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, beam: int = BEAM)
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact
     Euclidean distance; ties go to the smaller ``vec_id``.  Rows whose vector is
-    null, zero or not finite take no part, nor do those without a ``vec_id``.
+    null, zero or not finite take no part, nor do those of another length than most
+    or without a ``vec_id``.
     Rows that repeat a ``vec_id`` and its vector count once.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<float>").alias("vector"), F.coalesce(queries, F.lit(False)).alias("asks"))
-    rows = rows.where(F.col("vec_id").isNotNull() & usable("vector"))
+    rows = of_one_length(rows.where(F.col("vec_id").isNotNull() & usable("vector")), "vector")
     # Of equal vectors no query needs more than the k + 1 smallest ids.
     order = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
     members = stored(rows.select("vec_id", "vector", order.alias("nth")).where(F.col("nth") <= k + 1).distinct(), "members")
-    nodes = stored(members.where("nth = 1").select(F.col("vec_id").alias("node"), "vector"), "nodes")
-    graph = neighbour_graph(nodes)
-
-    asked = stored(rows.where("asks").select(F.col("vec_id").alias("query"), "vector").distinct().join(nodes, "vector"), "queries")
-    found = _search(nodes, graph, asked, k + 1, max(beam, k + 1))
+    distinct = members.where("nth = 1").select(F.col("vec_id").alias("node"), "vector")
+    shards = -(-distinct.count() // SHARD)
+    nodes = stored(distinct.withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(max(shards, 1)))), "nodes")
+    graph = neighbour_graph(nodes).select("node", F.transform("near", lambda n: n["other"]).alias("near"))
+
+    nowhere = F.array().cast("array<long>")
+    linked = nodes.join(graph, "node", "left").select(F.col("shard").alias("block"), "node", "vector", F.coalesce("near", nowhere).alias("near"))
+    everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("block")
+    asked = rows.where("asks").select(F.col("vec_id").alias("query"), "vector").distinct()
+    visits = asked.select(everywhere, "query", "vector") if shards else asked.select(F.lit(0).cast("long").alias("block"), "query", "vector")
+    found = brought_together(linked, visits, shards).mapInArrow(_search(k + 1, max(beam, 2 * k + 2)), "query long, node long, apart double")
     named = members.join(nodes, "vector").select("node", "vec_id")
     near = found.join(named, "node").where("vec_id <> query")
     rank = F.row_number().over(Window.partitionBy("query").orderBy("apart", "vec_id"))
