@@ -31,7 +31,7 @@ WORDS = 512  # words and beginnings that the models see, no two for the same doc
 BEGINNINGS = (4, 5, 6, 7, 8)  # their lengths in bytes
 RARE = 4  # documents that a word must be in
 FOLDS = 5
-KINDS = 4  # kinds of toxicity that are told apart where labels name none
+KINDS = 2  # kinds of toxicity that are told apart where labels name none
 RIDGE = 1 / 6  # a word stands for up to six forms that mark the same documents
 
 _LETTERS = bytes(c if chr(c).isalpha() and c < 128 or c >= 128 else 32 for c in range(256))
