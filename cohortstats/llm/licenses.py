@@ -1,11 +1,12 @@
 """License scans by template markup.
 
-A template is a license notice in which ``[...]`` encloses wording that may be
-left out and ``{n}`` stands for up to ``n`` words that may be anything, such as a
-name or a year.  All other words are mandatory.  Each template becomes an
-automaton over words, and a text has the license where the automaton accepts:
-where the mandatory words stand in order with nothing else between them.  Short
-phrases are templates too and tell where a license is named.
+A template is a license notice or a whole license text with optional and
+replaceable regions (``license_templates`` explains the markup).  Each template
+becomes an automaton over words, and a text has the license where the automaton
+accepts: where the mandatory words stand in order, to the last one, with nothing
+else between them.  So a license with a condition added or left out is not taken
+for the original.  Short phrases are templates too and tell where a license is
+named.
 """
 
 from __future__ import annotations
@@ -19,28 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortstats.llm.license_templates import NOTICES, TEXTS
 from cohortstats.llm.tokens import chunks
 
 # Label and wording of the phrases that name a license.
 PHRASES = [("mit", "mit license"), ("apache", "apache license"), ("gpl", "general public license")]
 
-# Label and markup of license notices, after the wording that their authors recommend.
-TEMPLATES = [
-    ("mit-notice", "[this {3} is] released under the [terms of the] mit license"),
-    ("mit-notice", "[this {3} is] licensed under the [terms of the] mit license"),
-    ("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions"),
-    ("apache-2.0", "licensed under the apache license version 2 0 [the license]"),
-    ("gpl-2.0", "[this {3} is] licensed under the [terms of the] gnu general public license version 2"),
-    ("gpl-3.0", "[this {3} is] licensed under the [terms of the] gnu general public license version 3"),
-    ("gpl-text", "{3} is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
-    ("bsd-text", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
-    ("isc-text", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
-    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by-4.0", "[this {3} is] licensed under [a] [the] [creative commons] cc by 4 0 [{2} license]"),
-    ("cc-by-sa-4.0", "[this {3} is] licensed under [a] [the] [creative commons] cc by sa 4 0 [{2} license]"),
-    ("cc-by-nc-4.0", "[this {3} is] licensed under [a] [the] [creative commons] cc by nc 4 0 [{2} license]"),
-]
-
 # Digits, letters and all bytes of characters beyond ASCII.
 _IN_WORD = np.array([48 <= c <= 57 or 65 <= c <= 90 or 97 <= c <= 122 or c >= 128 for c in range(256)])
 _WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -71,24 +56,39 @@ class Automaton:
     def matches(self, words: Sequence[bytes]) -> Iterator[int]:
         """The first word of each place where the template stands; of places that start together one counts."""
         start, final = self.close({0}), len(self.step) - 1
-        for first in range(len(words)):
-            states = start
-            for word in words[first:]:
-                states = self.close({s for state in states for key in (word, None) if (s := self.step[state].get(key)) is not None})
-                if not states or final in states:
-                    break
+        first_words = {key for state in start for key in self.step[state]}
+        for first, begin in enumerate(words):
+            if begin not in first_words and None not in first_words:
+                continue
+            states, at = start, first
+            while states and final not in states and at < len(words):
+                reached = {s for state in states for key in (words[at], None) if (s := self.step[state].get(key)) is not None}
+                states, at = self.close(reached), at + 1
             if final in states:
                 yield first
 
 
 def compile_template(label: str, markup: str) -> Automaton:
-    """Compile a template; optional regions may stand inside one another."""
+    """Compile a template; optional regions and alternatives may stand inside one another."""
     auto, at, opened = Automaton(label), 0, []
-    for part in re.findall(r"\[|\]|\{\d+\}|[^\s\[\]{}]+", markup):
-        if part == "[":
-            opened.append(at)
-        elif part == "]":
-            auto.skip[opened.pop()].add(at)
+
+    def branch(start: int) -> int:
+        state = auto._state()
+        auto.skip[start].add(state)
+        return state
+
+    for part in re.findall(r"[\[\]()|]|\{\d+\}|[^\s\[\](){}|]+", markup):
+        if part in "[(":
+            opened.append((at, []))
+            at = branch(at)
+        elif part == "|":
+            opened[-1][1].append(at)
+            at = branch(opened[-1][0])
+        elif part in "])":
+            start, ends = opened.pop()
+            at = branch(at)
+            for end in ends + [start] * (part == "]"):
+                auto.skip[end].add(at)
         elif part[0] == "{":
             skipped = [at]
             for _ in range(int(part[1:-1])):
@@ -111,7 +111,7 @@ def compile_template(label: str, markup: str) -> Automaton:
 class Scanner:
     """Looks for phrases and templates in texts in UTF-8."""
 
-    def __init__(self, phrases: Sequence[tuple[str, str]] = PHRASES, templates: Sequence[tuple[str, str]] = TEMPLATES):
+    def __init__(self, phrases: Sequence[tuple[str, str]] = PHRASES, templates: Sequence[tuple[str, str]] = (*NOTICES, *TEXTS)):
         self._phrases = [compile_template(*p) for p in phrases]
         self._templates = [compile_template(*t) for t in templates]
         # Every match holds the longest mandatory word of its template.
