@@ -84,31 +84,49 @@ def ballot_attempts(uploads: DataFrame) -> DataFrame:
     )
 
 
-def leading_records(uploads: DataFrame, kind: str, n: int) -> DataFrame:
-    """Per upload of one layout, ``records``: its first ``n`` records in text order, malformed fields NULL."""
+def leading_records(kind: str, n: int) -> Column:
+    """The first ``n`` records of a text of one layout, in text order, malformed fields NULL."""
     fields = LAYOUTS[kind]
     raw = F.slice(record_array(F.col("text"), fields), 1, n)
 
     def typed(record: Column) -> Column:
         return F.struct(*[parse_field(record[f"{name}_raw"], type_).alias(name) for name, type_ in fields])
 
-    cut = uploads.where(normalized_kind("kind") == F.lit(kind))
-    return cut.select("batch_id", F.transform(raw, typed).alias("records")).dropDuplicates(["batch_id"])
+    return F.transform(raw, typed)
 
 
-def people_measures(uploads: DataFrame, kind: str, names: Sequence[str], n: int = people_plan.PEOPLE_QUOTA) -> DataFrame:
-    """The named people measures of each upload over its first ``n`` records."""
-    first = leading_records(uploads, kind, n).select("batch_id", F.posexplode("records").alias("seq", "_r"))
-    return people_plan.quota_measures(first.select("batch_id", "seq", "_r.*"), names, n=n)
+def leading_codes(n: int) -> Column:
+    """The first ``n`` valid codes of a ballots text."""
+    codes = F.filter(F.transform(tokens("text"), parse_int), lambda code: is_valid_code(code))
+    return F.slice(codes, 1, n)
+
+
+def cut_uploads(uploads: DataFrame, wanted: dict[str, Column]) -> dict[str, DataFrame]:
+    """Per layout of ``wanted``, its uploads once each with ``records``, what the layout's column cuts from their text.
 
+    Texts are read and cut once for all layouts, and only the cuts are shuffled, once.
+    They travel in one struct, since Spark shares a shuffle only between equal columns.
+    """
+    kind = normalized_kind("kind")
+    cuts = F.struct(*[F.when(kind == F.lit(name), cut).alias(name) for name, cut in wanted.items()])
+    known = uploads.where(kind.isin(list(wanted))).select("batch_id", kind.alias("_kind"), cuts.alias("_cuts"))
+    once = known.dropDuplicates(["batch_id", "_kind"])
+    return {name: once.select("batch_id", F.col("_cuts")[name].alias("records")).where(F.col("records").isNotNull()) for name in wanted}
 
-def grade_measures(uploads: DataFrame, n: int = grade_plan.GRADES_QUOTA) -> DataFrame:
-    """Band counts and class mean of each grades upload over its first ``n`` students.
+
+def people_measures(first: DataFrame, names: Sequence[str], n: int = people_plan.PEOPLE_QUOTA) -> DataFrame:
+    """The named people measures of each upload over its first ``n`` ``records``."""
+    rows = first.select("batch_id", F.posexplode("records").alias("seq", "_r"))
+    return people_plan.quota_measures(rows.select("batch_id", "seq", "_r.*"), names, n=n)
+
+
+def grade_measures(first: DataFrame, n: int = grade_plan.GRADES_QUOTA) -> DataFrame:
+    """Band counts and class mean of each grades upload over its first ``n`` students, its ``records``.
 
     The means are added in record order inside the row, so the class mean is
     the same to the last digit on every run.
     """
-    full = leading_records(uploads, "grades", n).where(F.size("records") == F.lit(n))
+    full = first.where(F.size("records") == F.lit(n))
     means = full.select(
         "batch_id", F.filter(F.transform("records", lambda r: (r["grade1"] + r["grade2"]) / 2), F.isnotnull).alias("means")
     )
@@ -126,12 +144,9 @@ def grade_measures(uploads: DataFrame, n: int = grade_plan.GRADES_QUOTA) -> Data
     )
 
 
-def ballot_tally(uploads: DataFrame, n: int = ballot_plan.BALLOT_QUOTA) -> DataFrame:
-    """Tally of each ballot upload over its first ``n`` valid codes."""
-    codes = F.filter(F.transform(tokens("text"), parse_int), lambda code: is_valid_code(code))
-    cut = uploads.where(normalized_kind("kind") == F.lit("ballots")).select("batch_id", F.slice(codes, 1, n).alias("codes"))
-    first = cut.dropDuplicates(["batch_id"]).select("batch_id", F.posexplode("codes").alias("seq", "code"))
-    return ballot_plan.quota_tally(first, n=n)
+def ballot_tally(first: DataFrame, n: int = ballot_plan.BALLOT_QUOTA) -> DataFrame:
+    """Tally of each ballot upload over its first ``n`` valid codes, its ``records``."""
+    return ballot_plan.quota_tally(first.select("batch_id", F.posexplode("records").alias("seq", "code")), n=n)
 
 
 def repaired_tokens(uploads: DataFrame) -> DataFrame:
@@ -214,24 +229,26 @@ def publish_unknown_uploads(spark: SparkSession, root: str, path: str) -> None:
 
 def text_population_report(spark: SparkSession, root: str, n: int = people_plan.PEOPLE_QUOTA) -> DataFrame:
     """Population report per people upload over its first 10 records (malformed fields NULL)."""
-    return people_measures(_uploads(spark, root), "people", ["n_over_50", "mean_height_10_20", "pct_under_40kg"], n)
+    first = cut_uploads(_uploads(spark, root), {"people": leading_records("people", n)})["people"]
+    return people_measures(first, ["n_over_50", "mean_height_10_20", "pct_under_40kg"], n)
 
 
 def text_election_report(spark: SparkSession, root: str, n: int = ballot_plan.BALLOT_QUOTA) -> DataFrame:
     """Election result per ballot upload over its first 10 valid attempts."""
-    return ballot_tally(_uploads(spark, root), n)
+    return ballot_tally(cut_uploads(_uploads(spark, root), {"ballots": leading_codes(n)})["ballots"], n)
 
 
 def upload_report_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every printed result line of every upload, by the program of its layout."""
-    uploads = _uploads(spark, root)
-    population = people_measures(uploads, "people", ["n_over_50", "mean_height_10_20", "pct_under_40kg"])
-    cohort = people_measures(uploads, "cohort", ["mean_height_over_50"])
+    quotas = {"people": people_plan.PEOPLE_QUOTA, "cohort": people_plan.PEOPLE_QUOTA, "grades": grade_plan.GRADES_QUOTA}
+    wanted = {kind: leading_records(kind, n) for kind, n in quotas.items()} | {"ballots": leading_codes(ballot_plan.BALLOT_QUOTA)}
+    first = cut_uploads(_uploads(spark, root), wanted)
+    population = people_measures(first["people"], ["n_over_50", "mean_height_10_20", "pct_under_40kg"])
     parts = {
         "population": reports.population_lines(population),
-        "cohort": reports.cohort_lines(cohort),
-        "grades": reports.grade_lines(grade_measures(uploads)),
-        "election": reports.election_lines(ballot_tally(uploads)),
+        "cohort": reports.cohort_lines(people_measures(first["cohort"], ["mean_height_over_50"])),
+        "grades": reports.grade_lines(grade_measures(first["grades"])),
+        "election": reports.election_lines(ballot_tally(first["ballots"])),
     }
     tagged = [df.select("batch_id", F.lit(program).alias("program"), "line_no", "line") for program, df in parts.items()]
     return reduce(DataFrame.unionByName, tagged)

@@ -72,10 +72,18 @@ def test_growth_percentiles_are_typed_values(spark):
 def test_upload_reports_cut_texts_before_they_move(spark):
     text = "8 6.5 x 7 " + "2 2 " * 5
     rows = [(1, " Grades ", text, T0), (1, " Grades ", text, T0), (2, "grades", "1 1", T0)]
-    table = spark.createDataFrame(rows, UPLOADS)
-    assert rows_of(uploads.grade_measures(table)) == [(1, 1, 0, 4, round((7.25 + 8) / 5, 9))]
-    tally = uploads.ballot_tally(spark.createDataFrame([(1, "ballots", "9 x " + "1 " * 9 + "5 6", T0)], UPLOADS))
-    assert rows_of(tally) == [(1, 9, 0, 0, 0, 1, 0, 10, 10.0, 0.0)]
+    rows += [(1, "ballots", "9 x " + "1 " * 9 + "5 6", T0), (3, None, text, T0), (3, "notes", text, T0), (4, "ballots", "", T0)]
+    wanted = {"grades": uploads.leading_records("grades", 6), "ballots": uploads.leading_codes(10)}
+    first = uploads.cut_uploads(spark.createDataFrame(rows, UPLOADS), wanted)
+    assert rows_of(uploads.grade_measures(first["grades"])) == [(1, 1, 0, 4, round((7.25 + 8) / 5, 9))]
+    assert rows_of(uploads.ballot_tally(first["ballots"])) == [(1, 9, 0, 0, 0, 1, 0, 10, 10.0, 0.0)]
+
+
+def test_upload_reports_read_and_shuffle_the_texts_once(spark, sf0001):
+    lines = uploads.upload_report_lines(spark, sf0001)
+    lines.collect()
+    plan = lines._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 3
 
 
 def test_late_records_change_published_lines(spark, scratch):
