@@ -6,11 +6,12 @@ from cohortstats.operators.lines import report_lines
 from cohortstats.operators.ordinal import global_ordinal, running_count, with_ordinal, with_slot
 from cohortstats.operators.periods import first_n_periods
 from cohortstats.operators.quota import first_n
-from cohortstats.operators.records import distinct_records, split_valid
+from cohortstats.operators.records import distinct_records, earliest_records, split_valid
 from cohortstats.operators.series import int_range, series_expand
 
 __all__ = [
     "distinct_records",
+    "earliest_records",
     "first_n",
     "first_n_periods",
     "global_ordinal",

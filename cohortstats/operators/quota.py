@@ -5,8 +5,8 @@ values.  It ranks with ``dense_rank`` and filters ``rank <= n``; Spark plans
 that as a map-side ``WindowGroupLimit`` before the shuffle, so every task
 forwards at most n order values per group and a group holding a third of all
 rows costs no more in the shuffle than a small one.  Repeated deliveries share
-a rank, so they are removed only after the limit, on the small result, and the
-removal reuses the shuffle's partitioning.
+a rank, and only the first row of each rank stays.  Both follow from the one sort
+of the window, so a task holds its rows once and builds no hash table of them.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortstats.operators.records import is_first_copy
+
 
 def first_n(
     df: DataFrame,
@@ -34,5 +36,5 @@ def first_n(
     if valid is not None:
         df = df.where(valid)
     w = Window.partitionBy(*by).orderBy(order)
-    ranked = df.withColumn(name, F.dense_rank().over(w)).where(F.col(name) <= F.lit(n))
-    return ranked.dropDuplicates([*by, order]).withColumn(name, F.col(name).cast("long"))
+    ranked = df.select("*", F.dense_rank().over(w).alias(name), is_first_copy(w).alias("_first"))
+    return ranked.where((F.col(name) <= F.lit(n)) & F.col("_first")).drop("_first").withColumn(name, F.col(name).cast("long"))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortstats.operators import distinct_records, first_n_periods
+from cohortstats.operators import earliest_records, first_n_periods
 from cohortstats.operators.records import RECORD_KEY
 from cohortstats.plans import ballots as ballot_plan
 from cohortstats.plans import grades as grade_plan
@@ -25,8 +25,8 @@ from cohortstats.sources import read_table, write_lines
 
 def with_receipt(records: DataFrame, receipts: DataFrame, typed_at: str) -> DataFrame:
     """Distinct records with ``received_at``: their first receipt, or their typing where none is logged."""
-    first = receipts.groupBy(*RECORD_KEY).agg(F.min("received_at").alias("_first"))
-    return distinct_records(records).join(first, list(RECORD_KEY), "left").withColumn("received_at", F.coalesce("_first", typed_at)).drop("_first")
+    first = earliest_records(receipts, "received_at").select(*RECORD_KEY, F.col("received_at").alias("_first"))
+    return earliest_records(records, typed_at).join(first, list(RECORD_KEY), "left").withColumn("received_at", F.coalesce("_first", typed_at)).drop("_first")
 
 
 def tally_versions(ballots: DataFrame, n: int = ballot_plan.BALLOT_QUOTA) -> DataFrame:
