@@ -12,6 +12,7 @@ from cohortstats.plans import arrivals, ballots, history, numbering, rankings, r
 # totals of batches cut into blocks, and two for each delivery log.
 QUERIES = [
     (history.nightly_reports, 0),
+    (reports.all_report_lines, 0),
 ]
 
 
