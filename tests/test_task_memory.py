@@ -13,6 +13,7 @@ from cohortstats.plans import arrivals, ballots, history, numbering, rankings, r
 QUERIES = [
     (history.nightly_reports, 0),
     (reports.all_report_lines, 0),
+    (arrivals.late_corrections, 6),
 ]
 
 
