@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortstats.operators.records import is_first_copy
+
 # Width of an order-value block, and the rows of a group that is not cut.  It
 # bounds the rows one window task sorts for a single group.
 DEFAULT_BLOCK_SIZE = 1 << 20
@@ -56,15 +58,17 @@ def running_count(
     width = int(block_size)
     hit = F.lit(True) if pred is None else F.coalesce(pred, F.lit(False))
 
-    def counted(rows: DataFrame) -> DataFrame:
-        return (rows.dropDuplicates([*by, _BLOCK, order]) if distinct else rows).withColumn(_HIT, hit)
-
-    keyed = counted(_blocks(df, order, by, width, "left").repartition(*by, _BLOCK))
-
-    within = Window.partitionBy(*by, _BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    local = keyed.withColumn(name, F.count_if(F.col(_HIT)).over(within))
-
-    totals = counted(_blocks(df, order, by, width, "inner")).groupBy(*by, _BLOCK).agg(F.count_if(F.col(_HIT)).alias("_n"))
+    in_order = Window.partitionBy(*by, _BLOCK).orderBy(order)
+    keyed = _blocks(df, order, by, width, "left").repartition(*by, _BLOCK)
+    if distinct:
+        # The count needs the rows sorted, so repeats are found there and not in a hash table of all rows.
+        keyed = keyed.withColumn("_first", is_first_copy(in_order)).where("_first").drop("_first")
+    earlier_rows = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    local = keyed.withColumn(_HIT, hit).withColumn(name, F.count_if(F.col(_HIT)).over(earlier_rows))
+
+    cut = _blocks(df, order, by, width, "inner")
+    cut = (cut.dropDuplicates([*by, _BLOCK, order]) if distinct else cut).withColumn(_HIT, hit)
+    totals = cut.groupBy(*by, _BLOCK).agg(F.count_if(F.col(_HIT)).alias("_n"))
     earlier = Window.partitionBy(*by).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, _BLOCK, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
 

@@ -14,6 +14,7 @@ QUERIES = [
     (history.nightly_reports, 0),
     (reports.all_report_lines, 0),
     (arrivals.late_corrections, 6),
+    (ballots.unread_ballots, 2),
 ]
 
 
