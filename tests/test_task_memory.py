@@ -15,6 +15,7 @@ QUERIES = [
     (reports.all_report_lines, 0),
     (arrivals.late_corrections, 6),
     (ballots.unread_ballots, 2),
+    (ballots.first_valid_ballots, 0),
 ]
 
 
