@@ -29,14 +29,20 @@ def missing_runs(records: DataFrame, receipts: DataFrame) -> DataFrame:
     keys = keys.where(F.col("seq") >= 1).groupBy(*RECORD_KEY).agg(F.max("_stored").alias("_stored"))
     placed = running_count(keys, "_before", pred=F.col("_stored"), distinct=False)
 
-    def part(gap: Column, left: Column | None = None, right: Column | None = None, logged: int = 0) -> Column:
+    def part(gap: Column, left: Column | None = None, right: Column | None = None, logged: Column | None = None) -> Column:
         none = F.lit(None).cast("long")
-        return F.struct(gap.alias("gap"), (none if left is None else left).alias("left"), (none if right is None else right).alias("right"), F.lit(logged).alias("logged"))
-
-    gap, seq = F.col("_before"), F.col("seq")
-    # A stored record ends the gap before it and begins the next one.
-    parts = F.when(F.col("_stored"), F.array(part(gap, right=seq), part(gap + 1, left=seq))).otherwise(F.array(part(gap, logged=1)))
-    parts = placed.select("batch_id", F.inline(parts))
+        ends = [(none if c is None else c).alias(name) for name, c in (("left", left), ("right", right))]
+        return F.struct(gap.alias("gap"), *ends, (F.lit(0).cast("long") if logged is None else logged).alias("logged"))
+
+    # Stored numbers without a gap between them are equally far from their place, so they become one row.
+    stored, before, seq = F.col("_stored"), F.col("_before"), F.col("seq")
+    run = F.when(stored, seq - before).otherwise(before).alias("_run")
+    runs = placed.groupBy("batch_id", "_stored", run).agg(
+        F.min("seq").alias("_first"), F.max("seq").alias("_last"), F.min("_before").alias("_gap"), F.max("_before").alias("_end"), F.count(F.lit(1)).alias("_n")
+    )
+    # Stored numbers end the gap before them and begin the next one.
+    parts = F.when(stored, F.array(part(F.col("_gap"), right=F.col("_first")), part(F.col("_end") + 1, left=F.col("_last")))).otherwise(F.array(part(F.col("_gap"), logged=F.col("_n"))))
+    parts = runs.select("batch_id", F.inline(parts))
     gaps = parts.groupBy("batch_id", "gap").agg(F.coalesce(F.max("left"), F.lit(0)).alias("left"), F.max("right").alias("right"), F.sum("logged").alias("n_logged"))
     first, last = F.col("left") + 1, F.col("right") - 1
     return gaps.where(last >= first).select("batch_id", first.alias("first_seq"), last.alias("last_seq"), (last - first + 1).alias("n_missing"), "n_logged")

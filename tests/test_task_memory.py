@@ -23,3 +23,13 @@ QUERIES = [
 def test_repeats_are_found_by_sorting(spark, sf0001, query, kept):
     plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"HashAggregate\(keys=\[[^\]]*\bseq#", plan)) == kept
+
+
+def test_stored_numbers_without_a_gap_are_one_row_when_gaps_are_matched(spark):
+    stored = spark.createDataFrame([(1, i) for i in [*range(1, 1001), *range(1004, 2001)]], "batch_id long, seq long")
+    logged = spark.createDataFrame([(1, 1002), (1, 1002), (1, 1003), (1, 2001)], "batch_id long, seq long")
+    runs = numbering.missing_runs(stored, logged)
+    assert [tuple(r) for r in runs.collect()] == [(1, 1001, 1003, 3, 2)]
+    plan = runs._jdf.queryExecution().optimizedPlan().toString()
+    # The rows are joined into runs below the point where each becomes the ends of two gaps.
+    assert re.search(r"Generate inline.*Aggregate \[batch_id#\d+L, _stored#\d+, ", plan, re.S)
