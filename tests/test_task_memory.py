@@ -16,6 +16,7 @@ QUERIES = [
     (arrivals.late_corrections, 6),
     (ballots.unread_ballots, 2),
     (ballots.first_valid_ballots, 0),
+    (ballots.election_rejects, 2),
 ]
 
 
