@@ -17,6 +17,7 @@ QUERIES = [
     (ballots.unread_ballots, 2),
     (ballots.first_valid_ballots, 0),
     (ballots.election_rejects, 2),
+    (ballots.voter_numbers, 2),
 ]
 
 
