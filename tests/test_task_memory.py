@@ -18,6 +18,7 @@ QUERIES = [
     (ballots.first_valid_ballots, 0),
     (ballots.election_rejects, 2),
     (ballots.voter_numbers, 2),
+    (ballots.election_quota_status, 2),
 ]
 
 
