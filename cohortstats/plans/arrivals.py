@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortstats.operators import first_n
+from cohortstats.operators import earliest_records, first_n
 from cohortstats.operators.records import RECORD_KEY
 from cohortstats.plans import ballots as ballot_plan
 from cohortstats.plans.reports import program_lines
@@ -86,7 +86,7 @@ def reporting_hours(ballots: DataFrame, receipts: DataFrame, n: int = ballot_pla
     """
     tallies = ballot_plan.tally_columns()
     names = ballot_plan.TALLY_NAMES
-    first = receipts.groupBy(*RECORD_KEY).agg(F.min("received_at").alias("received_at"))
+    first = earliest_records(receipts, "received_at").select(*RECORD_KEY, "received_at")
     counted = first_n(ballots, n, valid=ballot_plan.valid()).join(first, list(RECORD_KEY), "left")
     reports = counted.groupBy("batch_id").agg(
         tallies["_rows"].alias("_rows"),

@@ -19,6 +19,7 @@ QUERIES = [
     (ballots.election_rejects, 2),
     (ballots.voter_numbers, 2),
     (ballots.election_quota_status, 2),
+    (arrivals.election_night, 0),
 ]
 
 
