@@ -20,6 +20,7 @@ QUERIES = [
     (ballots.voter_numbers, 2),
     (ballots.election_quota_status, 2),
     (arrivals.election_night, 0),
+    (ballots.election_report, 0),
 ]
 
 
