@@ -21,6 +21,7 @@ QUERIES = [
     (ballots.election_quota_status, 2),
     (arrivals.election_night, 0),
     (ballots.election_report, 0),
+    (reports.election_report_lines, 0),
 ]
 
 
