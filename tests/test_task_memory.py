@@ -22,6 +22,7 @@ QUERIES = [
     (arrivals.election_night, 0),
     (ballots.election_report, 0),
     (reports.election_report_lines, 0),
+    (rankings.election_standings, 0),
 ]
 
 
