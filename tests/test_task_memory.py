@@ -23,6 +23,7 @@ QUERIES = [
     (ballots.election_report, 0),
     (reports.election_report_lines, 0),
     (rankings.election_standings, 0),
+    (rankings.recount_candidates, 0),
 ]
 
 
