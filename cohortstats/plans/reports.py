@@ -108,7 +108,7 @@ def people_report_lines(people: DataFrame) -> DataFrame:
     """Cohort and population lines, tagged by program, from one quota aggregate over the people table."""
     measures = people_plan.quota_measures(
         people, ["n_over_50", "mean_height_over_50", "mean_height_10_20", "pct_under_40kg"]
-    )
+    ).hint("rebalance")
     cohort = _cohort_text()
     lines = report_lines(measures, [*cohort, *_population_text()])
     of_cohort = F.col("line_no") <= len(cohort)
@@ -121,10 +121,15 @@ def people_report_lines(people: DataFrame) -> DataFrame:
 
 
 def program_lines(people: DataFrame, grades: DataFrame, ballots: DataFrame) -> DataFrame:
-    """Every result line of the four programs, tagged by program; each table is read once."""
+    """Every result line of the four programs, tagged by program; each table is read once.
+
+    The summaries, a row for each batch, are dealt out anew before they are printed.  So each
+    quota has a stage of its own: in one stage with the others it would run in fewer, larger tasks.
+    """
     summary = grade_plan.quota_summary(grades, ["n_pass", "n_resit", "n_fail", "class_mean"])
-    of_grades = grade_lines(summary).select(F.lit("grades").alias("program"), "*")
-    of_election = election_lines(ballot_plan.quota_tally(ballots)).select(F.lit("election").alias("program"), "*")
+    of_grades = grade_lines(summary.hint("rebalance")).select(F.lit("grades").alias("program"), "*")
+    tally = ballot_plan.quota_tally(ballots).hint("rebalance")
+    of_election = election_lines(tally).select(F.lit("election").alias("program"), "*")
     return people_report_lines(people).unionByName(of_grades).unionByName(of_election)
 
 

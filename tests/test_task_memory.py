@@ -41,3 +41,11 @@ def test_stored_numbers_without_a_gap_are_one_row_when_gaps_are_matched(spark):
     plan = runs._jdf.queryExecution().optimizedPlan().toString()
     # The rows are joined into runs below the point where each becomes the ends of two gaps.
     assert re.search(r"Generate inline.*Aggregate \[batch_id#\d+L, _stored#\d+, ", plan, re.S)
+
+
+def test_each_quota_of_the_report_lines_has_a_stage_of_its_own(spark, sf0001):
+    plan = reports.all_report_lines(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    _, *branches = re.split(r"(?m)^(?=[+:]- )", plan[plan.index("Union") :])
+    assert len(branches) == 3
+    # Rows are dealt out between the printing of a summary and the quota that it comes from.
+    assert all(re.search(r"RebalancePartitions.*Aggregate.*Window", b, re.S) for b in branches)
