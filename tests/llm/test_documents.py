@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import io
 import random
+import re
 import zlib
 
 import numpy as np
@@ -85,6 +86,13 @@ def test_packing_places_every_id_once(odd, ids):
         assert sum(n for _, n in pieces) <= 64
 
 
+def test_pieces_that_fill_a_sequence_are_not_shuffled(odd):
+    plan = packing.pack(odd, tokenizer_path(), end_id=1, capacity=64, step=4)._jdf.queryExecution().optimizedPlan().toString()
+    full, shared = re.split(r"(?m)^(?=[+:]- )", plan)[1:]
+    assert re.search(r"length#\d+L = 64\)", full) and "Window" not in full
+    assert re.search(r"length#\d+L < 64\)", shared) and "Window" in shared
+
+
 def test_cutting_patterns_meet_the_demand_with_little_waste():
     rng = np.random.default_rng(1)
     sizes, demand = np.unique(rng.integers(1, 65, 5000), return_counts=True)
