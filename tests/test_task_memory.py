@@ -43,6 +43,11 @@ def test_stored_numbers_without_a_gap_are_one_row_when_gaps_are_matched(spark):
     assert re.search(r"Generate inline.*Aggregate \[batch_id#\d+L, _stored#\d+, ", plan, re.S)
 
 
+def test_both_editions_of_corrected_lines_have_a_stage_for_each_quota(spark, sf0001):
+    plan = arrivals.late_corrections(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RebalancePartitions") == 6
+
+
 def test_each_quota_of_the_report_lines_has_a_stage_of_its_own(spark, sf0001):
     plan = reports.all_report_lines(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     _, *branches = re.split(r"(?m)^(?=[+:]- )", plan[plan.index("Union") :])
