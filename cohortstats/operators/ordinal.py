@@ -47,19 +47,21 @@ def running_count(
     pred: Column | None = None,
     distinct: bool = True,
     block_size: int = DEFAULT_BLOCK_SIZE,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add ``name``: the rows of the same group with a smaller ``order`` where ``pred`` holds.
 
     ``pred`` must be NULL-safe (NULL counts as false); without it every earlier
     row counts.  With ``distinct`` rows repeating a ``(by, order)`` key count
     once; the repeat removal shares the single full shuffle of the method.
+    ``tasks`` is the number of tasks that the rows are sorted in, without it the session's.
     """
     by = list(by)
     width = int(block_size)
     hit = F.lit(True) if pred is None else F.coalesce(pred, F.lit(False))
 
     in_order = Window.partitionBy(*by, _BLOCK).orderBy(order)
-    keyed = _blocks(df, order, by, width, "left").repartition(*by, _BLOCK)
+    keyed = _blocks(df, order, by, width, "left").repartition(*([tasks] if tasks else []), *by, _BLOCK)
     if distinct:
         # The count needs the rows sorted, so repeats are found there and not in a hash table of all rows.
         keyed = keyed.withColumn("_first", is_first_copy(in_order)).where("_first").drop("_first")
@@ -84,9 +86,10 @@ def with_ordinal(
     order: str = "seq",
     by: Sequence[str] = ("batch_id",),
     block_size: int = DEFAULT_BLOCK_SIZE,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Number the records of each group 1, 2, ... by ``order``, repeats counted once."""
-    out = running_count(df, name, order=order, by=by, block_size=block_size)
+    out = running_count(df, name, order=order, by=by, block_size=block_size, tasks=tasks)
     return out.withColumn(name, F.col(name) + F.lit(1))
 
 
@@ -97,12 +100,13 @@ def with_slot(
     order: str = "seq",
     by: Sequence[str] = ("batch_id",),
     block_size: int = DEFAULT_BLOCK_SIZE,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Give each attempt its slot: 1 plus the valid attempts before it.
 
     Retries after an invalid attempt share the slot of the record they repeat.
     """
-    out = running_count(df, name, order=order, by=by, pred=ok, block_size=block_size)
+    out = running_count(df, name, order=order, by=by, pred=ok, block_size=block_size, tasks=tasks)
     return out.withColumn(name, F.col(name) + F.lit(1))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cohortstats.functions import BALLOT_LABELS, decode, is_valid_code
 from cohortstats.functions.codes import INVALID_MESSAGE
 from cohortstats.operators import distinct_records, first_n, ordered_concat, with_slot
+from cohortstats.session import tasks_for
 from cohortstats.sources import read_table, write_split
 
 BALLOT_COLUMNS = ["batch_id", "seq", "code", "cast_at"]
@@ -90,8 +91,8 @@ def quota_tally(
 
 
 def attempts_with_slot(ballots: DataFrame) -> DataFrame:
-    """Distinct attempts with ``valid`` and ``voter_no``."""
-    slotted = with_slot(ballots, valid())
+    """Distinct attempts of a stored table with ``valid`` and ``voter_no``."""
+    slotted = with_slot(ballots, valid(), tasks=tasks_for(ballots))
     return slotted.withColumn("valid", valid())
 
 

@@ -25,6 +25,7 @@ from cohortstats.functions import (
     within,
 )
 from cohortstats.operators import distinct_records, first_n, global_ordinal, with_ordinal
+from cohortstats.session import tasks_for
 from cohortstats.sources import append_new_records, read_table
 
 PEOPLE_COLUMNS = ["batch_id", "seq", "age", "height_cm", "weight_kg", "entered_at"]
@@ -171,7 +172,8 @@ def population_overall(spark: SparkSession, root: str) -> DataFrame:
 
 def record_ordinal(spark: SparkSession, root: str) -> DataFrame:
     """Each record's place in its batch by seq, from 1, with no gaps."""
-    return with_ordinal(_people(spark, root).select("batch_id", "seq"))
+    p = _people(spark, root).select("batch_id", "seq")
+    return with_ordinal(p, tasks=tasks_for(p))
 
 
 def global_record_ordinal(spark: SparkSession, root: str) -> DataFrame:

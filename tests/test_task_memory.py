@@ -5,8 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from cohortstats.plans import arrivals, ballots, history, numbering, rankings, reports
+from helpers import BALLOTS, PEOPLE
+
+from cohortstats import session
+from cohortstats.plans import arrivals, ballots, history, numbering, people, rankings, reports
 
 # Queries and the hash aggregates by record that their plans keep: two for the
 # totals of batches cut into blocks, and two for each delivery log.
@@ -54,3 +58,19 @@ def test_each_quota_of_the_report_lines_has_a_stage_of_its_own(spark, sf0001):
     assert len(branches) == 3
     # Rows are dealt out between the printing of a summary and the quota that it comes from.
     assert all(re.search(r"RebalancePartitions.*Aggregate.*Window", b, re.S) for b in branches)
+
+
+@pytest.fixture()
+def many_batches(spark, scratch, monkeypatch):
+    """4,000 ballots and people in 200 batches, where a task is to hold about 100 rows."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    keys = [(b, s) for b in range(200) for s in range(1, 21)]
+    spark.createDataFrame([(b, s, s % 8, None) for b, s in keys], BALLOTS).write.parquet(f"{scratch}/ballots.parquet")
+    spark.createDataFrame([(b, s, 30, 170, 70.0, None) for b, s in keys], PEOPLE).write.parquet(f"{scratch}/people.parquet")
+    return scratch
+
+
+@pytest.mark.parametrize("query", [ballots.election_rejects, ballots.unread_ballots, people.record_ordinal])
+def test_a_larger_table_is_numbered_in_more_tasks(spark, many_batches, query):
+    plan = query(spark, many_batches)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(batch_id#\d+L, _block#\d+L, 40\), REPARTITION_BY_NUM", plan)
