@@ -70,7 +70,7 @@ def many_batches(spark, scratch, monkeypatch):
     return scratch
 
 
-@pytest.mark.parametrize("query", [ballots.voter_numbers, ballots.election_rejects, ballots.unread_ballots, people.record_ordinal])
+@pytest.mark.parametrize("query", [ballots.voter_numbers, ballots.election_rejects, ballots.election_quota_status, ballots.unread_ballots, people.record_ordinal])
 def test_a_larger_table_is_numbered_in_more_tasks(spark, many_batches, query):
     plan = query(spark, many_batches)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(batch_id#\d+L, _block#\d+L, 40\), REPARTITION_BY_NUM", plan)
