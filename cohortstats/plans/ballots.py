@@ -77,6 +77,7 @@ def quota_tally(
     order: str = "seq",
     by: Sequence[str] = ("batch_id",),
     ok: Column | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Per batch, the tally of its first ``n`` valid attempts by ``order``.
 
@@ -85,7 +86,7 @@ def quota_tally(
     """
     ok = valid() if ok is None else ok
     cols = tally_columns()
-    top = first_n(ballots, n, order=order, by=by, valid=ok)
+    top = first_n(ballots, n, order=order, by=by, valid=ok, tasks=tasks)
     counts = top.groupBy(*by).agg(cols["_rows"].alias("_rows"), *[cols[c].alias(c) for c in TALLY_NAMES])
     return with_shares(counts.where(F.col("_rows") == F.lit(n)).drop("_rows")).select(*by, *REPORT_NAMES)
 
@@ -175,13 +176,15 @@ def voter_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 def first_valid_ballots(spark: SparkSession, root: str, n: int = BALLOT_QUOTA) -> DataFrame:
     """The first 10 valid ballots of every run with their voter number."""
-    top = first_n(_ballots(spark, root), n, valid=valid(), name="voter_no")
+    b = _ballots(spark, root)
+    top = first_n(b, n, valid=valid(), name="voter_no", tasks=tasks_for(b))
     return top.select("batch_id", "seq", "voter_no", "code")
 
 
 def election_report(spark: SparkSession, root: str, n: int = BALLOT_QUOTA) -> DataFrame:
     """Per polling run, the tally of its first 10 valid ballots with null and blank shares."""
-    return quota_tally(_ballots(spark, root), n=n)
+    b = _ballots(spark, root)
+    return quota_tally(b, n=n, tasks=tasks_for(b))
 
 
 def election_rejects(spark: SparkSession, root: str, n: int = BALLOT_QUOTA) -> DataFrame:

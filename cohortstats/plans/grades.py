@@ -65,12 +65,13 @@ def quota_summary(
     order: str = "seq",
     by: Sequence[str] = ("batch_id",),
     on_short: str = "drop",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Per batch over its first ``n`` students by ``order``; short batches dropped by default."""
     if on_short not in ("drop", "keep"):
         raise ValueError("on_short must be 'drop' or 'keep'")
     cols = summary_columns()
-    top = with_mean(first_n(grades, n, order=order, by=by))
+    top = with_mean(first_n(grades, n, order=order, by=by, tasks=tasks))
     agg = top.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"), *[cols[c].alias(c) for c in names])
     if on_short == "drop":
         agg = agg.where(F.col("_rows") == F.lit(n))

@@ -86,6 +86,7 @@ def quota_measures(
     order: str = "seq",
     by: Sequence[str] = ("batch_id",),
     on_short: str = "drop",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Per batch, over its first ``n`` records by ``order``, the named measures.
 
@@ -96,7 +97,7 @@ def quota_measures(
     if on_short not in ("drop", "keep"):
         raise ValueError("on_short must be 'drop' or 'keep'")
     cols = measure_columns(n if on_short == "drop" else None)
-    top = first_n(people, n, order=order, by=by)
+    top = first_n(people, n, order=order, by=by, tasks=tasks)
     agg = top.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"), *[cols[c].alias(c) for c in names])
     if on_short == "drop":
         agg = agg.where(F.col("_rows") == F.lit(n))

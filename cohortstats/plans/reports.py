@@ -16,6 +16,7 @@ from cohortstats.operators import distinct_records, report_lines
 from cohortstats.plans import ballots as ballot_plan
 from cohortstats.plans import grades as grade_plan
 from cohortstats.plans import people as people_plan
+from cohortstats.session import tasks_for
 from cohortstats.sources import read_table, write_lines, write_table
 
 # Printed lines of the cohort program: the mean height line and the message
@@ -104,10 +105,10 @@ def election_lines(report: DataFrame) -> DataFrame:
     )
 
 
-def people_report_lines(people: DataFrame) -> DataFrame:
+def people_report_lines(people: DataFrame, tasks: int | None = None) -> DataFrame:
     """Cohort and population lines, tagged by program, from one quota aggregate over the people table."""
     measures = people_plan.quota_measures(
-        people, ["n_over_50", "mean_height_over_50", "mean_height_10_20", "pct_under_40kg"]
+        people, ["n_over_50", "mean_height_over_50", "mean_height_10_20", "pct_under_40kg"], tasks=tasks
     ).hint("rebalance")
     cohort = _cohort_text()
     lines = report_lines(measures, [*cohort, *_population_text()])
@@ -120,17 +121,18 @@ def people_report_lines(people: DataFrame) -> DataFrame:
     )
 
 
-def program_lines(people: DataFrame, grades: DataFrame, ballots: DataFrame) -> DataFrame:
+def program_lines(people: DataFrame, grades: DataFrame, ballots: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every result line of the four programs, tagged by program; each table is read once.
 
     The summaries, a row for each batch, are dealt out anew before they are printed.  So each
     quota has a stage of its own: in one stage with the others it would run in fewer, larger tasks.
+    ``tasks`` is the number of tasks of a quota, without it the session's.
     """
-    summary = grade_plan.quota_summary(grades, ["n_pass", "n_resit", "n_fail", "class_mean"])
+    summary = grade_plan.quota_summary(grades, ["n_pass", "n_resit", "n_fail", "class_mean"], tasks=tasks)
     of_grades = grade_lines(summary.hint("rebalance")).select(F.lit("grades").alias("program"), "*")
-    tally = ballot_plan.quota_tally(ballots).hint("rebalance")
+    tally = ballot_plan.quota_tally(ballots, tasks=tasks).hint("rebalance")
     of_election = election_lines(tally).select(F.lit("election").alias("program"), "*")
-    return people_report_lines(people).unionByName(of_grades).unionByName(of_election)
+    return people_report_lines(people, tasks).unionByName(of_grades).unionByName(of_election)
 
 
 def short_batches(people: DataFrame, grades: DataFrame, ballots: DataFrame) -> DataFrame:
@@ -178,7 +180,8 @@ def incomplete_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def all_report_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every printed result line of the four programs, tagged by program."""
-    return program_lines(*[read_table(spark, root, name) for name in ("people", "grades", "ballots")])
+    tables = [read_table(spark, root, name) for name in ("people", "grades", "ballots")]
+    return program_lines(*tables, tasks=tasks_for(*tables))
 
 
 def publish_report_lines(spark: SparkSession, root: str, path: str) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from helpers import BALLOTS, PEOPLE
 
 from cohortstats import session
+from cohortstats.operators import quota
 from cohortstats.plans import arrivals, ballots, history, numbering, people, rankings, reports
 
 # Queries and the hash aggregates by record that their plans keep: two for the
@@ -79,3 +80,18 @@ def test_a_larger_table_is_numbered_in_more_tasks(spark, many_batches, query):
 def test_no_task_numbers_much_more_than_its_share(spark, many_batches):
     rows = ballots.voter_numbers(spark, many_batches).groupBy(F.spark_partition_id()).count()
     assert max(r["count"] for r in rows.collect()) <= 400
+
+
+@pytest.mark.parametrize("query", [ballots.election_report, reports.election_report_lines])
+def test_a_larger_table_fills_its_quotas_in_more_tasks(spark, many_batches, query):
+    plan = query(spark, many_batches)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(batch_id#\d+L, 40\), REPARTITION_BY_NUM", plan)
+
+
+def test_a_quota_across_blocks_takes_the_smallest_of_the_whole_group(spark, monkeypatch):
+    monkeypatch.setattr(quota, "ROWS_PER_TASK", 4)
+    # Every third number is missing, and every record was delivered twice.
+    keys = [(b, s) for b in (1, 2) for s in range(1, 40 * b) if s % 3] * 2
+    rows = quota.first_n(spark.createDataFrame(keys, "batch_id long, seq long"), 7, tasks=5)
+    expected = [(b, s, i) for b in (1, 2) for i, s in enumerate((1, 2, 4, 5, 7, 8, 10), 1)]
+    assert sorted(tuple(r) for r in rows.collect()) == expected
