@@ -20,6 +20,7 @@ from cohortstats.operators import earliest_records, first_n
 from cohortstats.operators.records import RECORD_KEY
 from cohortstats.plans import ballots as ballot_plan
 from cohortstats.plans.reports import program_lines
+from cohortstats.session import tasks_for
 from cohortstats.sources import read_table, write_table
 
 # Intake tables and the column that tells when a record was typed.
@@ -29,16 +30,21 @@ TYPED_AT = {"people": "entered_at", "grades": "entered_at", "ballots": "cast_at"
 LATE_AFTER = "INTERVAL '1' HOUR"
 
 
-def deliveries(records: DataFrame, receipts: DataFrame, typed_at: str) -> DataFrame:
+def deliveries(records: DataFrame, receipts: DataFrame, typed_at: str, tasks: int | None = None) -> DataFrame:
     """One row per record key of either side, with ``typed_at`` and ``received_at``.
 
     ``typed_at`` is NULL for a record that was logged but never stored, and
-    ``received_at`` for one that was stored but never logged.
+    ``received_at`` for one that was stored but never logged.  ``tasks`` is the number of
+    tasks that group the rows, without it the session's.
     """
     none = F.lit(None).cast("timestamp_ntz")
     stored = records.select(*RECORD_KEY, F.col(typed_at).alias("typed_at"), none.alias("received_at"))
     logged = receipts.select(*RECORD_KEY, none.alias("typed_at"), "received_at")
-    return stored.unionByName(logged).groupBy(*RECORD_KEY).agg(
+    rows = stored.unionByName(logged)
+    if tasks:
+        # Few rows share a key within a file, so grouping before the shuffle would only take memory.
+        rows = rows.repartition(tasks, *RECORD_KEY)
+    return rows.groupBy(*RECORD_KEY).agg(
         F.min("typed_at").alias("typed_at"), F.min("received_at").alias("received_at")
     )
 
@@ -71,9 +77,11 @@ def gaps_per_batch(found: DataFrame) -> DataFrame:
     return per_batch.where((F.col("n_lost") > 0) | (F.col("n_unlogged") > 0))
 
 
-def without_late(records: DataFrame, receipts: DataFrame, typed_at: str) -> DataFrame:
+def without_late(records: DataFrame, receipts: DataFrame, typed_at: str, tasks: int | None = None) -> DataFrame:
     """The rows of ``records`` that a report published on time would have seen."""
-    late = deliveries(records, receipts, typed_at).where(is_late()).select(*RECORD_KEY)
+    late = deliveries(records, receipts, typed_at, tasks).where(is_late()).select(*RECORD_KEY)
+    if tasks:
+        records = records.repartition(tasks, *RECORD_KEY)
     return records.join(late, list(RECORD_KEY), "left_anti")
 
 
@@ -135,10 +143,13 @@ def intake_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def late_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Every printed line that late records change or first make possible."""
     tables = {s: read_table(spark, root, s) for s in TYPED_AT}
-    on_time = {s: without_late(df, read_table(spark, root, f"{s}_receipts"), TYPED_AT[s]) for s, df in tables.items()}
+    logs = {s: read_table(spark, root, f"{s}_receipts") for s in TYPED_AT}
+    tasks = tasks_for(*tables.values(), *logs.values())
+    on_time = {s: without_late(df, logs[s], TYPED_AT[s], tasks) for s, df in tables.items()}
     key = ["program", "batch_id", "line_no"]
-    before = program_lines(**on_time).withColumnRenamed("line", "line_on_time")
-    after = program_lines(**tables).withColumnRenamed("line", "line_final")
+    # A batch has about as many lines as records.
+    before = program_lines(**on_time, tasks=tasks).withColumnRenamed("line", "line_on_time").repartition(tasks, *key)
+    after = program_lines(**tables, tasks=tasks).withColumnRenamed("line", "line_final").repartition(tasks, *key)
     changed = after.join(before, key, "left").where(~F.col("line_on_time").eqNullSafe(F.col("line_final")))
     return changed.select(*key, "line_on_time", "line_final")
 

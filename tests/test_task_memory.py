@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import BALLOTS, PEOPLE
+from helpers import BALLOTS, GRADES, PEOPLE
 
 from cohortstats import session
 from cohortstats.operators import quota
@@ -95,3 +96,15 @@ def test_a_quota_across_blocks_takes_the_smallest_of_the_whole_group(spark, monk
     rows = quota.first_n(spark.createDataFrame(keys, "batch_id long, seq long"), 7, tasks=5)
     expected = [(b, s, i) for b in (1, 2) for i, s in enumerate((1, 2, 4, 5, 7, 8, 10), 1)]
     assert sorted(tuple(r) for r in rows.collect()) == expected
+
+
+def test_late_corrections_join_lines_in_more_tasks_for_larger_tables(spark, many_batches):
+    at = datetime(2026, 3, 5, 9)
+    keys = [(b, s) for b in range(200) for s in range(1, 21)]
+    spark.createDataFrame([(b, s, 5.0, 6.0, at) for b, s in keys], GRADES).write.parquet(f"{many_batches}/grades.parquet")
+    for source in arrivals.TYPED_AT:
+        spark.createDataFrame([(*k, at) for k in keys], "batch_id long, seq long, received_at timestamp_ntz").write.parquet(f"{many_batches}/{source}_receipts.parquet")
+    plan = arrivals.late_corrections(spark, many_batches)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(program#\d+, batch_id#\d+L, line_no#\d+, 40\), REPARTITION_BY_NUM", plan)) == 2
+    # Records and their logs meet by record in as many tasks: two shuffles for each table.
+    assert len(re.findall(r"hashpartitioning\(batch_id#\d+L, seq#\d+L, 40\), REPARTITION_BY_NUM", plan)) == 6
