@@ -123,7 +123,7 @@ def reporting_hours(ballots: DataFrame, receipts: DataFrame, n: int = ballot_pla
 
 def _found(spark: SparkSession, root: str, source: str) -> DataFrame:
     records, receipts = read_table(spark, root, source), read_table(spark, root, f"{source}_receipts")
-    return deliveries(records, receipts, TYPED_AT[source])
+    return deliveries(records, receipts, TYPED_AT[source], tasks_for(records, receipts))
 
 
 def _per_source(parts: dict[str, DataFrame]) -> DataFrame:

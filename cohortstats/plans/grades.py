@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cohortstats.functions import band, decimal_text, label, row_mean
 from cohortstats.functions.bands import FAIL, PASS, RESIT
 from cohortstats.operators import distinct_records, first_n
+from cohortstats.session import tasks_for
 from cohortstats.sources import append_new_records, read_table
 
 GRADES_COLUMNS = ["batch_id", "seq", "grade1", "grade2", "entered_at"]
@@ -136,12 +137,14 @@ def grade_overall(spark: SparkSession, root: str) -> DataFrame:
 
 def grade_report(spark: SparkSession, root: str, n: int = GRADES_QUOTA) -> DataFrame:
     """Per class run over its first 6 students: pass, resit and fail counts and the class mean."""
-    return quota_summary(_grades(spark, root), ["n_pass", "n_resit", "n_fail", "class_mean"], n=n)
+    g = _grades(spark, root)
+    return quota_summary(g, ["n_pass", "n_resit", "n_fail", "class_mean"], n=n, tasks=tasks_for(g))
 
 
 def grade_detail_lines(spark: SparkSession, root: str, n: int = GRADES_QUOTA) -> DataFrame:
     """Per class run, one row per student among its first 6: mean, band and printed mean line."""
-    top = with_mean(first_n(_grades(spark, root), n, name="student_no"))
+    g = _grades(spark, root)
+    top = with_mean(first_n(g, n, name="student_no", tasks=tasks_for(g)))
     return top.select(
         "batch_id",
         "seq",

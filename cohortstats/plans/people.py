@@ -184,17 +184,18 @@ def global_record_ordinal(spark: SparkSession, root: str) -> DataFrame:
 
 def first_records(spark: SparkSession, root: str, n: int = PEOPLE_QUOTA) -> DataFrame:
     """The first ``n`` records of every batch with their rank."""
-    top = first_n(_people(spark, root), n)
+    p = _people(spark, root)
+    top = first_n(p, n, tasks=tasks_for(p))
     return top.select("batch_id", "seq", "ordinal", "age", "height_cm", "weight_kg")
 
 
 def cohort_report(spark: SparkSession, root: str, n: int = PEOPLE_QUOTA) -> DataFrame:
     """Per batch over its first 10 records: the count over 50 and their mean height."""
-    return quota_measures(_people(spark, root), ["n_over_50", "mean_height_over_50"], n=n)
+    p = _people(spark, root)
+    return quota_measures(p, ["n_over_50", "mean_height_over_50"], n=n, tasks=tasks_for(p))
 
 
 def population_report(spark: SparkSession, root: str, n: int = PEOPLE_QUOTA) -> DataFrame:
     """Per batch over its first 10 records: count over 50, mean height at 10-20, percent under 40 kg."""
-    return quota_measures(
-        _people(spark, root), ["n_over_50", "mean_height_10_20", "pct_under_40kg"], n=n
-    )
+    p = _people(spark, root)
+    return quota_measures(p, ["n_over_50", "mean_height_10_20", "pct_under_40kg"], n=n, tasks=tasks_for(p))

@@ -83,7 +83,7 @@ def test_no_task_numbers_much_more_than_its_share(spark, many_batches):
     assert max(r["count"] for r in rows.collect()) <= 400
 
 
-@pytest.mark.parametrize("query", [ballots.election_report, reports.election_report_lines, rankings.election_standings, rankings.recount_candidates])
+@pytest.mark.parametrize("query", [ballots.election_report, reports.election_report_lines, rankings.election_standings, rankings.recount_candidates, people.first_records, people.cohort_report, people.population_report])
 def test_a_larger_table_fills_its_quotas_in_more_tasks(spark, many_batches, query):
     plan = query(spark, many_batches)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(batch_id#\d+L, 40\), REPARTITION_BY_NUM", plan)
