nightly_reports: shuffle records and receipts once, and compare lines where they are made

Symptom: nightly_reports shuffled six times the size of its tables: 656 MB for 0.10 GB of input.
Evidence: Records and receipts moved by record for their join (258 MB), again by block of numbers (150 MB), then by batch (79 MB), by day and batch (81 MB), and all finished lines once more (72 MB).
Fix: Records and receipts now move together by block, with dates instead of times, and the search runs on them there. Days stay in the task of their batch, and the short summaries are shuffled by batch instead of the finished lines. The number of tasks follows the number of rows. election_history shares the first step.
Effect: at 1 GB of input CPU 2699 -> 1949 s, shuffle 6.96 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 43 -> 8 s, peak JVM execution memory of a task 772 -> 152 MB; at 6 GB of input CPU 12779 -> 9561 s, shuffle 41.95 -> 16.43 GB, spill 1.17 -> 0.00 GB, read 6.24 -> 6.24 GB, longest task 36 -> 10 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 2374 -> 1975 s, shuffle 6.64 -> 2.61 GB, spill 0.00 -> 0.01 GB, read 1.05 -> 1.05 GB, longest task 37 -> 16 s, peak JVM execution memory of a task 772 -> 839 MB.

@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 BLOCK_WIDTH = 4096
 
 
+def order_block(order: str, width: int = BLOCK_WIDTH) -> Column:
+    """The block of ``width`` order values that a row belongs to."""
+    return F.expr(f"(`{order}` - pmod(`{order}`, {int(width)})) div {int(width)}")
+
+
 def first_n_periods(
     df: DataFrame,
     n: int,
@@ -25,6 +30,8 @@ def first_n_periods(
     order: str = "seq",
     by: Sequence[str] = ("batch_id",),
     block_width: int = BLOCK_WIDTH,
+    block: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The records that were ever among the ``n`` of their group with the smallest ``order``.
 
@@ -36,11 +43,14 @@ def first_n_periods(
     A record is in from ``at`` until the n-th record before it is known; if that is no
     later, it never was.  Groups are searched in blocks of the order column first, where
     most records drop out, so that a group of any size is spread over many tasks.
+    ``block`` names a column that has each row's ``order_block`` already: rows that are
+    partitioned by it are searched where they are.  ``tasks`` is the number of tasks in which
+    the blocks of a group meet, without it the session's.
     """
     by = list(by)
-    block = F.expr(f"(`{order}` - pmod(`{order}`, {int(block_width)})) div {int(block_width)}").alias("_block")
+    blocks = (F.col(block) if block else order_block(order, block_width)).alias("_block")
     row = F.struct(order, F.col(at).alias("known_from"), *payload)
-    rows = df.select(*by, block, row.alias("_row"))
+    rows = df.select(*by, blocks, row.alias("_row"))
     row_type, at_type = rows.schema["_row"].dataType.simpleString(), df.schema[at].dataType.simpleString()
 
     def ever_first(sorted_rows: Column) -> Column:
@@ -57,9 +67,14 @@ def first_n_periods(
         )
         return F.aggregate(sorted_rows, start, step, lambda state: state["found"])
 
-    def searched(part: DataFrame, keys: list[str]) -> DataFrame:
-        gathered = part.groupBy(*keys).agg(F.array_sort(F.collect_list("_row")).alias("_rows"))
-        return gathered.select(*by, F.inline(ever_first(F.col("_rows"))))
-
-    in_blocks = searched(rows, [*by, "_block"]).select(*by, F.col("row").alias("_row"))
-    return searched(in_blocks, by).select(*by, "row.*", F.col("until").alias("known_until"))
+    in_order = rows.groupBy(*by, "_block").agg(F.array_sort(F.collect_list("_row")).alias("_rows"))
+    found = in_order.select(*by, "_block", F.inline(ever_first(F.col("_rows"))))
+    if tasks:
+        found = found.repartition(tasks, *by)
+    in_block = F.struct("_block")  # also compares blocks of rows without an order value
+    groups = found.groupBy(*by).agg(
+        F.array_sort(F.collect_list(F.struct("row", "until"))).alias("_found"), (F.min(in_block) == F.max(in_block)).alias("_one_block")
+    )
+    # What was found in the only block of a group holds for the group.
+    last = F.when(F.col("_one_block"), F.col("_found")).otherwise(ever_first(F.transform("_found", lambda f: f["row"])))
+    return groups.select(*by, F.inline(last)).select(*by, "row.*", F.col("until").alias("known_until"))

@@ -8,6 +8,8 @@ the same value, always with a fractional digit.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +78,7 @@ def population_lines(report: DataFrame) -> DataFrame:
     return report_lines(report, _population_text())
 
 
-def grade_lines(report: DataFrame) -> DataFrame:
+def grade_lines(report: DataFrame, by: Sequence[str] = ("batch_id",)) -> DataFrame:
     mean = F.coalesce(decimal_text(F.col("class_mean")), F.lit("null"))
     return report_lines(
         report,
@@ -86,10 +88,11 @@ def grade_lines(report: DataFrame) -> DataFrame:
             label(GRADE_LINES[2], _int("n_fail")),
             label(GRADE_LINES[3], mean),
         ],
+        by,
     )
 
 
-def election_lines(report: DataFrame) -> DataFrame:
+def election_lines(report: DataFrame, by: Sequence[str] = ("batch_id",)) -> DataFrame:
     pre, mid, post = ELECTION_CANDIDATE
     candidates = [label(f"{pre}{k}{mid}", _int(f"votes_{k}"), post) for k in range(1, 5)]
     return report_lines(
@@ -102,37 +105,47 @@ def election_lines(report: DataFrame) -> DataFrame:
             label(ELECTION_LINES[2], decimal_text(F.col("pct_null")), "%"),
             label(ELECTION_LINES[3], decimal_text(F.col("pct_blank")), "%"),
         ],
+        by,
     )
 
 
-def people_report_lines(people: DataFrame, tasks: int | None = None) -> DataFrame:
+def people_report_lines(people: DataFrame, tasks: int | None = None, by: Sequence[str] = ("batch_id",), near: Sequence[str] = ()) -> DataFrame:
     """Cohort and population lines, tagged by program, from one quota aggregate over the people table."""
     measures = people_plan.quota_measures(
-        people, ["n_over_50", "mean_height_over_50", "mean_height_10_20", "pct_under_40kg"], tasks=tasks
-    ).hint("rebalance")
+        people, ["n_over_50", "mean_height_over_50", "mean_height_10_20", "pct_under_40kg"], by=by, tasks=tasks
+    ).hint("rebalance", *map(F.col, near))
     cohort = _cohort_text()
-    lines = report_lines(measures, [*cohort, *_population_text()])
+    lines = report_lines(measures, [*cohort, *_population_text()], by)
     of_cohort = F.col("line_no") <= len(cohort)
     return lines.select(
         F.when(of_cohort, "cohort").otherwise("population").alias("program"),
-        "batch_id",
+        *by,
         F.when(of_cohort, F.col("line_no")).otherwise(F.col("line_no") - len(cohort)).alias("line_no"),
         "line",
     )
 
 
-def program_lines(people: DataFrame, grades: DataFrame, ballots: DataFrame, tasks: int | None = None) -> DataFrame:
+def program_lines(
+    people: DataFrame,
+    grades: DataFrame,
+    ballots: DataFrame,
+    tasks: int | None = None,
+    by: Sequence[str] = ("batch_id",),
+    near: Sequence[str] = (),
+) -> DataFrame:
     """Every result line of the four programs, tagged by program; each table is read once.
 
     The summaries, a row for each batch, are dealt out anew before they are printed.  So each
     quota has a stage of its own: in one stage with the others it would run in fewer, larger tasks.
-    ``tasks`` is the number of tasks of a quota, without it the session's.
+    ``tasks`` is the number of tasks of a quota, without it the session's.  Each group of ``by``
+    gets its own lines.  Lines that agree in the columns ``near`` are made in one task, so that
+    they can be compared without another shuffle of the texts.
     """
-    summary = grade_plan.quota_summary(grades, ["n_pass", "n_resit", "n_fail", "class_mean"], tasks=tasks)
-    of_grades = grade_lines(summary.hint("rebalance")).select(F.lit("grades").alias("program"), "*")
-    tally = ballot_plan.quota_tally(ballots, tasks=tasks).hint("rebalance")
-    of_election = election_lines(tally).select(F.lit("election").alias("program"), "*")
-    return people_report_lines(people, tasks).unionByName(of_grades).unionByName(of_election)
+    summary = grade_plan.quota_summary(grades, ["n_pass", "n_resit", "n_fail", "class_mean"], by=by, tasks=tasks)
+    of_grades = grade_lines(summary.hint("rebalance", *map(F.col, near)), by).select(F.lit("grades").alias("program"), "*")
+    tally = ballot_plan.quota_tally(ballots, by=by, tasks=tasks).hint("rebalance", *map(F.col, near))
+    of_election = election_lines(tally, by).select(F.lit("election").alias("program"), "*")
+    return people_report_lines(people, tasks, by, near).unionByName(of_grades).unionByName(of_election)
 
 
 def short_batches(people: DataFrame, grades: DataFrame, ballots: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from cohortstats.operators import first_n_periods
 from cohortstats.plans import history, sittings, uploads
@@ -94,3 +95,24 @@ def test_repaired_records_are_typed_and_complete(spark, scratch):
     df.coalesce(1).write.parquet(f"{scratch}/in/token_text.parquet")
     uploads.publish_repaired_records(spark, f"{scratch}/in", f"{scratch}/out")
     assert rows_of(spark.read.parquet(f"{scratch}/out/grades")) == [(2, 1, 7.5, 8.0)]
+
+
+def test_first_receipts_of_odd_records(spark):
+    day = dt.timedelta(days=1)
+    ballots = [(1, 1, 5, T0), (1, 1, 5, T0), (1, 2, 5, None), (1, 3, 5, None), (1, None, 5, T0), (2, 1, None, T0), (2, 5000, 5, T0)]
+    receipts = [(1, 1, T0 + 2 * day), (1, 1, T0 + day), (1, 1, None), (1, 2, T0 + day), (1, None, T0 + day), (2, 1, None), (2, 4999, T0), (3, 1, T0)]
+    tables = spark.createDataFrame(ballots, BALLOTS), spark.createDataFrame(receipts, "batch_id long, seq long, received_at timestamp_ntz")
+    want = [(1, 1, 5, T0 + day), (1, 2, 5, T0 + day), (1, 3, 5, None), (1, None, 5, T0), (2, 1, None, T0), (2, 5000, 5, T0)]
+    columns = ["batch_id", "seq", "code", "received_at"]
+    assert rows_of(history.with_receipt(*tables, "cast_at").select(columns)) == sorted(want, key=repr)
+    daily = history.with_receipt(*tables, "cast_at", daily=True, tasks=3).select(columns)
+    assert rows_of(daily) == sorted([(*r[:3], r[3] and r[3].date()) for r in want], key=repr)
+
+
+def test_nightly_reports_shuffle_records_and_lines_no_more_than_needed(spark, sf0001):
+    spark.catalog.clearCache()  # else the plan also shows how kept lines were made
+    plan = history.nightly_reports(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    # For each table: records with their receipts by block, first records by batch, and one summary for each day by batch.
+    assert len(re.findall(r"Exchange hashpartitioning\(batch_id#\d+L, block#\d+L, ", plan)) == 3
+    assert len(re.findall(r"Exchange hashpartitioning\(batch_id#\d+L, \d+\)", plan)) == 6
+    assert plan.count("Exchange ") == 9
