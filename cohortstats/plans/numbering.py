missing_numbers: shuffle the entry numbers once and only runs of them after that

Symptom: missing_numbers shuffled over five times the size of its tables: 577 MB for 0.10 GB of input.
Evidence: Every table was read, grouped by number and shuffled three times (432 MB), because each use of the numbers had its own filters and columns. Then single stored numbers were shuffled again to be counted.
Fix: Numbers are shuffled once by block and joined into runs there, with the lost ones between them. Only the runs are counted and matched after that. The number of tasks follows the number of rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1260 -> 918 s, shuffle 6.33 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 0.51 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 445 -> 268 MB; at 6 GB of input CPU 6237 -> 4180 s, shuffle 38.97 -> 9.38 GB, spill 0.00 -> 0.00 GB, read 9.22 -> 3.08 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 755 -> 638 MB; with hot keys, at 1 GB of input CPU 1284 -> 1096 s, shuffle 5.98 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 0.52 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 570 -> 707 MB.

@@ -1,48 +1,60 @@
 """Audit of the entry numbers: which numbers of a batch no stored record carries, and
 which of these the server had received.
 
-The records of a batch are numbered from 1.  Every number is placed by how many stored
-records of its batch come before it: the numbers of one gap share that count, and so do
-the records at its two ends.  Grouping by it finds every gap without a window over the
-batch, so a batch of any size is spread over all tasks.
+The records of a batch are numbered from 1.  Numbers are first joined into runs within blocks,
+where they are shuffled once.  Every run is then placed by how many stored runs of its batch
+come before it: the lost numbers of one gap share that count, and so do the records at its
+two ends.  Grouping by it finds every gap without a window over the batch, so a batch of any
+size is spread over all tasks.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortstats.operators import running_count
+from cohortstats.operators import earliest_records, order_block, running_count
 from cohortstats.operators.records import RECORD_KEY
 from cohortstats.plans.arrivals import TYPED_AT
+from cohortstats.session import tasks_for
 from cohortstats.sources import read_table
 
+# Numbers of a batch that are joined into runs together; they bound what one batch adds to a task.
+BLOCK_WIDTH = 1024
 
-def missing_runs(records: DataFrame, receipts: DataFrame) -> DataFrame:
+
+def missing_runs(records: DataFrame, receipts: DataFrame, tasks: int | None = None) -> DataFrame:
     """Every unbroken run of missing numbers: its ends, its length and how many of them are in ``receipts``.
 
-    Numbers beyond the largest stored one of the batch do not count as missing.
+    Numbers beyond the largest stored one of the batch do not count as missing.  ``tasks`` is
+    the number of tasks that the numbers are sorted in, without it the session's.
     """
-    keys = records.select(*RECORD_KEY, F.lit(True).alias("_stored")).unionByName(receipts.select(*RECORD_KEY, F.lit(False).alias("_stored")))
-    keys = keys.where(F.col("seq") >= 1).groupBy(*RECORD_KEY).agg(F.max("_stored").alias("_stored"))
-    placed = running_count(keys, "_before", pred=F.col("_stored"), distinct=False)
+    # True for stored numbers and NULL for lost ones, which have receipts only.
+    stored, seq = F.col("_stored"), F.col("seq")
+    keys = records.select(*RECORD_KEY, F.lit(True).alias("_stored")).unionByName(receipts.select(*RECORD_KEY, F.lit(None).cast("boolean").alias("_stored")))
+    keys = keys.where(seq >= 1).withColumn("block", order_block("seq", BLOCK_WIDTH))
+    keys = keys.repartition(*([tasks] if tasks else []), "batch_id", "block")
+    keys = earliest_records(keys, "_stored", ["batch_id", "block", "seq"])
+
+    # Numbers of a block without a gap between them are equally far from their place, so they become one row.
+    before = F.count_if(stored).over(Window.partitionBy("batch_id", "block").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1))
+    run = F.when(stored, seq - before).otherwise(before)
+    runs = keys.withColumn("_run", run).groupBy("batch_id", "_stored", "block", "_run").agg(F.min("seq").alias("_first"), F.max("seq").alias("_last"), F.count(F.lit(1)).alias("_n"))
+    # A struct is never NULL, even for a NULL batch.  So no use of the runs filters the numbers, and Spark shuffles them once for all.
+    runs = runs.select(F.struct("batch_id").alias("_batch"), "_stored", "_first", "_last", "_n")
+    placed = running_count(runs, "_gap", order="_first", by=["_batch"], pred=stored, distinct=False)
 
     def part(gap: Column, left: Column | None = None, right: Column | None = None, logged: Column | None = None) -> Column:
         none = F.lit(None).cast("long")
         ends = [(none if c is None else c).alias(name) for name, c in (("left", left), ("right", right))]
         return F.struct(gap.alias("gap"), *ends, (F.lit(0).cast("long") if logged is None else logged).alias("logged"))
 
-    # Stored numbers without a gap between them are equally far from their place, so they become one row.
-    stored, before, seq = F.col("_stored"), F.col("_before"), F.col("seq")
-    run = F.when(stored, seq - before).otherwise(before).alias("_run")
-    runs = placed.groupBy("batch_id", "_stored", run).agg(
-        F.min("seq").alias("_first"), F.max("seq").alias("_last"), F.min("_before").alias("_gap"), F.max("_before").alias("_end"), F.count(F.lit(1)).alias("_n")
-    )
     # Stored numbers end the gap before them and begin the next one.
-    parts = F.when(stored, F.array(part(F.col("_gap"), right=F.col("_first")), part(F.col("_end") + 1, left=F.col("_last")))).otherwise(F.array(part(F.col("_gap"), logged=F.col("_n"))))
-    parts = runs.select("batch_id", F.inline(parts))
+    gap = F.col("_gap")
+    parts = F.when(stored, F.array(part(gap, right=F.col("_first")), part(gap + 1, left=F.col("_last")))).otherwise(F.array(part(gap, logged=F.col("_n"))))
+    parts = placed.select("_batch.batch_id", F.inline(parts))
     gaps = parts.groupBy("batch_id", "gap").agg(F.coalesce(F.max("left"), F.lit(0)).alias("left"), F.max("right").alias("right"), F.sum("logged").alias("n_logged"))
     first, last = F.col("left") + 1, F.col("right") - 1
     return gaps.where(last >= first).select("batch_id", first.alias("first_seq"), last.alias("last_seq"), (last - first + 1).alias("n_missing"), "n_logged")
@@ -50,5 +62,9 @@ def missing_runs(records: DataFrame, receipts: DataFrame) -> DataFrame:
 
 def missing_numbers(spark: SparkSession, root: str) -> DataFrame:
     """Per intake table, every run of entry numbers without a stored record, with those that were received and lost."""
-    runs = [missing_runs(read_table(spark, root, s), read_table(spark, root, f"{s}_receipts")).select(F.lit(s).alias("source"), "*") for s in TYPED_AT]
+    runs = []
+    for source in TYPED_AT:
+        records, receipts = read_table(spark, root, source), read_table(spark, root, f"{source}_receipts")
+        tasks = tasks_for(records.select(*RECORD_KEY).unionByName(receipts.select(*RECORD_KEY)))
+        runs.append(missing_runs(records, receipts, tasks).select(F.lit(source).alias("source"), "*"))
     return reduce(DataFrame.unionByName, runs)

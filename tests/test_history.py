@@ -7,7 +7,7 @@ import re
 
 from cohortstats.operators import first_n_periods
 from cohortstats.plans import history, sittings, uploads
-from cohortstats.plans.numbering import missing_runs
+from cohortstats.plans.numbering import missing_numbers, missing_runs
 from cohortstats.plans.retyped import shared_batches
 from cohortstats.plans.sittings import busiest_moments
 from cohortstats.sources.sinks import read_lines
@@ -40,6 +40,25 @@ def test_runs_of_missing_numbers(spark):
     assert {tuple(r) for r in got.collect()} == {(1, 1, 1, 1, 1), (1, 4, 6, 3, 2), (2, 2, 4_999_999_999, 4_999_999_998, 2)}
 
 
+def test_runs_of_missing_numbers_across_blocks_and_odd_ids(spark):
+    stored = [(1, s) for s in range(1, 5000) if s not in (1023, 1024, 2048) and not 3000 <= s < 4500]
+    stored += [(None, 2), (None, 2), (None, 4), (5, None), (6, 1), (6, 2)]
+    logged = [(1, 1024), (1, 1024), (1, 3000), (1, 4499), (None, 3), (None, None), (5, 3), (6, None), (7, 1)]
+    frames = [spark.createDataFrame(rows, "batch_id long, seq long") for rows in (stored, logged)]
+    runs = missing_runs(*frames)
+    want = {(1, 1023, 1024, 2, 1), (1, 2048, 2048, 1, 0), (1, 3000, 4499, 1500, 2), (None, 1, 1, 1, 0), (None, 3, 3, 1, 1)}
+    assert {tuple(r) for r in runs.collect()} == want
+
+
+def test_missing_numbers_read_and_shuffle_each_table_once(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows reused shuffles before it runs
+    try:
+        plan = missing_numbers(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("FileScan") == 6
+
+
 def test_a_pause_of_half_an_hour_begins_a_new_sitting(spark):
     minutes = {1: [0, 29, 58, 88, 90], 2: [20], 3: [58, 60]}
     rows = [(b, i, 1, T0 + m * MINUTE) for b, ms in minutes.items() for i, m in enumerate(ms)]
